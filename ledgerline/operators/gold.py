@@ -65,9 +65,20 @@ def flatten_transactions(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def flatten_with_tax(
-    fact: DataFrame, products: DataFrame, rate: float = DEFAULT_TAX_RATE
+    fact: DataFrame,
+    products: DataFrame,
+    rate: float = DEFAULT_TAX_RATE,
+    tax_function: str | None = None,
 ) -> DataFrame:
-    """:func:`flatten_transactions` plus ``tax_included_price``."""
-    return flatten_transactions(fact, products).withColumn(
-        "tax_included_price", calculate_tax("product_price", rate)
-    )
+    """:func:`flatten_transactions` plus ``tax_included_price``.
+
+    With ``tax_function`` (a stored SQL function such as ``gold.calculate_tax``) the
+    price goes through that function by name; Spark inlines its SQL body, so no Python
+    runs per row.  Otherwise the same expression is built directly for ``rate``.
+    """
+    flat = flatten_transactions(fact, products)
+    if tax_function:
+        taxed = F.call_function(tax_function, F.col("product_price"))
+    else:
+        taxed = calculate_tax("product_price", rate)
+    return flat.withColumn("tax_included_price", taxed)

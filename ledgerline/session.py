@@ -32,3 +32,13 @@ def storage_root(spark: SparkSession, default: str | None = None) -> str:
     if not base:
         raise ValueError("spark.checkpoint.dir is unset and no default folder was given")
     return f"{base.rstrip('/')}/ledgerline-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, made the SparkContext's
+    checkpoint folder so ``DataFrame.checkpoint()`` can cut long lineages."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise ValueError("spark.checkpoint.dir is unset; iterative jobs need a shared checkpoint folder")
+    spark.sparkContext.setCheckpointDir(base)
+    return base

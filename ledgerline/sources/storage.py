@@ -98,3 +98,35 @@ def export_csv(df: DataFrame, path: str, order_by: list) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished: its job commit left ``_SUCCESS``.
+
+    A write stopped part way leaves no marker (its files sit under ``_temporary`` or the
+    folder is incomplete), so readers and restarts treat it as absent.
+    """
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath.suffix("/_SUCCESS")))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this job created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
