@@ -15,4 +15,4 @@ def keyed_uniform(key: Column | str, seed: int = 0) -> Column:
     c = F.col(key) if isinstance(key, str) else key
     h = F.xxhash64(c, F.lit(seed))
     # Keep 53 bits so the quotient is an exact double in [0, 1).
-    return (F.shiftright(h, 11) & F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))

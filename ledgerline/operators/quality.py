@@ -150,7 +150,7 @@ def parse_expiry(text: Column) -> Column:
     ok = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$")
     iso = F.concat(F.lit("20"), F.substring(text, 7, 2), F.lit("-"), F.substring(text, 1, 2),
                    F.lit("-"), F.substring(text, 4, 2))
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def expired_card_transactions(raw: DataFrame, cards: DataFrame) -> DataFrame:

@@ -99,9 +99,9 @@ def redate_transactions(
     """Move every transaction to ``as_of`` minus a random whole number of days.
 
     ``n = round(draw * max_days)`` with halves up, so ``n`` is 0..max_days and every
-    new timestamp has ``as_of``'s time of day.  The default draw hashes the transaction
-    id with ``seed`` and a per-row occurrence key, so it is repeatable and independent
-    of the old timestamp.  ``timestamp`` moves to the last column.
+    new timestamp has ``as_of``'s time of day.  The default draw hashes ``seed`` with the
+    row's values other than the timestamp, so it is repeatable, independent of the old
+    timestamp and of how rows are partitioned.  ``timestamp`` moves to the last column.
     """
     if as_of is None:
         ref = F.current_timestamp()
@@ -109,12 +109,9 @@ def redate_transactions(
         ref = as_of
     else:
         ref = F.lit(as_of).cast("timestamp")
-    u = draw if draw is not None else keyed_uniform(
-        F.concat_ws("|", F.col("transaction_id"), F.col("timestamp").cast("string"),
-                    F.col("amount").cast("string")),
-        seed,
-    )
+    keyed = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
+             ("transaction_id", "amount", "declined", "user_id", "card_id", "business_id")]
+    u = draw if draw is not None else keyed_uniform(F.concat_ws("|", *keyed), seed)
     days = F.floor(u * F.lit(max_days) + F.lit(0.5)).cast("int")
-    return clean.drop("timestamp").withColumn(
-        "timestamp", F.timestamp_add("DAY", -days, ref)
-    )
+    rest = [c for c in clean.columns if c != "timestamp"]
+    return clean.select(*rest, F.timestamp_add("DAY", -days, ref).alias("timestamp"))

@@ -42,7 +42,8 @@ def shared_card_user_groups(raw: DataFrame, cards: DataFrame) -> DataFrame:
             "user_id", F.least(F.col("label"), F.coalesce("_ll", F.col("label"))).alias("label")
         )
         new_labels = jumped.checkpoint()
-        changed = new_labels.join(labels, "user_id").where(new_labels["label"] != labels["label"]).limit(1).count()
+        old = labels.select("user_id", F.col("label").alias("_old"))
+        changed = new_labels.join(old, "user_id").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new_labels
         if changed == 0:
             break

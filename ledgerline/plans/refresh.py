@@ -18,11 +18,21 @@ from ledgerline.plans.daily import daily_sales
 from ledgerline.sources.storage import remove_own_folder, write_day_partitioned
 
 
+def _write_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize_daily_sales(fact: DataFrame, path: str) -> None:
-    """Store the daily accepted-sales aggregate once, one folder per day."""
+    """Store the daily accepted-sales aggregate once, one folder per day.
+
+    The aggregate has one row per day, so its size is bounded by the calendar, not by
+    the data.  The days are spread over a fixed number of writer tasks (an explicit
+    count, which adaptive execution does not merge into one task), so the one-file-per-
+    day write runs in parallel.
+    """
+    daily = daily_sales(fact)
     (
-        daily_sales(fact)
-        .repartition("date_of_sales")
+        daily.repartitionByRange(_write_tasks(daily), "date_of_sales")
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy("date_of_sales")
@@ -52,7 +62,7 @@ def refresh_daily_sales(spark: SparkSession, fact_path: str, mv_path: str, batch
     fact = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_semi")
     fresh = daily_sales(fact)
     (
-        fresh.repartition("date_of_sales")
+        fresh.repartitionByRange(_write_tasks(fresh), "date_of_sales")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format("parquet")

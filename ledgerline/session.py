@@ -12,6 +12,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Day-partitioned tables have one folder per calendar day; list them with a few
+    # hundred tasks rather than one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 
