@@ -73,9 +73,7 @@ def unknown_product_references(tx: DataFrame, products: DataFrame) -> DataFrame:
     Elements are counted per (row, id) first, so each id costs one partial row per task
     before the anti join with the catalog's ids.
     """
-    per_row = tx.select(
-        F.monotonically_increasing_id().alias("_row"), F.explode("product_ids").alias("product_id")
-    )
+    per_row = row_numbered(tx).select("_row", F.explode("product_ids").alias("product_id"))
     counts = per_row.groupBy("product_id", "_row").agg(F.count(F.lit(1)).alias("_n")).groupBy(
         "product_id"
     ).agg(F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("transactions"))
@@ -259,8 +257,12 @@ def product_pair_counts(tx: DataFrame, products: DataFrame, min_support: int = 2
     )
 
 
+def row_numbered(tx: DataFrame) -> DataFrame:
+    """The rows with a unique ``_row`` id, assigned before any explode so that all
+    elements of one row share it."""
+    return tx.select("product_ids", F.monotonically_increasing_id().alias("_row"))
+
+
 def distinct_rows_elements(tx: DataFrame) -> DataFrame:
-    return tx.select(
-        F.monotonically_increasing_id().alias("_row"),
-        F.explode(F.array_distinct("product_ids")).alias("product_id"),
-    )
+    """One row per (transaction row, distinct list element)."""
+    return row_numbered(tx).select("_row", F.explode(F.array_distinct("product_ids")).alias("product_id"))

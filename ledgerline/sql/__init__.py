@@ -20,7 +20,16 @@ def _text(name: str) -> str:
 def load(name: str) -> str:
     """The statement of ``name`` with the shared relations it uses defined in front."""
     body = _text(name)
-    ctes = [f"{s} AS ({_text('_' + s)})" for s in SHARED if s in body and s != name]
+    needed: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for s in SHARED:
+            if s in text and s not in needed:
+                needed.add(s)
+                pending.append(_text("_" + s))
+    # SHARED lists every relation after the ones it uses.
+    ctes = [f"{s} AS ({_text('_' + s)})" for s in SHARED if s in needed]
     if not ctes:
         return body
     head = "WITH " + ", ".join(ctes)
