@@ -227,7 +227,10 @@ def nth_purchase(tx: DataFrame, users: DataFrame, n: int = 3) -> DataFrame:
     joined = tx.where(F.col("declined") == 0).select(
         "user_id", "transaction_id", "timestamp", "amount"
     ).join(users.select("user_id", full_name().alias("name"), "email"), "user_id", "inner")
-    order = [F.col("timestamp").asc_nulls_first(), F.col("transaction_id").asc()]
+    # Name and e-mail only separate the two persons of an id found in both user files,
+    # so the chosen row is the same on every run.
+    order = [F.col("timestamp").asc_nulls_first(), F.col("transaction_id").asc(),
+             F.col("name").asc_nulls_first(), F.col("email").asc_nulls_first()]
     w = (
         Window.partitionBy("user_id")
         .orderBy(*order)

@@ -1,7 +1,7 @@
 WITH j AS (
   SELECT t.user_id, u.name || ' ' || u.surname AS name, u.email, t."timestamp", t.transaction_id, t.amount,
-         ROW_NUMBER() OVER (PARTITION BY t.user_id ORDER BY t."timestamp" ASC NULLS FIRST, t.transaction_id) AS rn,
-         SUM(CAST(t.amount AS DECIMAL(18,6))) OVER (PARTITION BY t.user_id ORDER BY t."timestamp" ASC NULLS FIRST, t.transaction_id
+         ROW_NUMBER() OVER (PARTITION BY t.user_id ORDER BY t."timestamp" ASC NULLS FIRST, t.transaction_id, (u.name || ' ' || u.surname) ASC NULLS FIRST, u.email ASC NULLS FIRST) AS rn,
+         SUM(CAST(t.amount AS DECIMAL(18,6))) OVER (PARTITION BY t.user_id ORDER BY t."timestamp" ASC NULLS FIRST, t.transaction_id, (u.name || ' ' || u.surname) ASC NULLS FIRST, u.email ASC NULLS FIRST
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
   FROM transactions_clean t JOIN users_combined u ON t.user_id = u.user_id
   WHERE t.declined = 0
