@@ -7,6 +7,7 @@ spent on type inference and text such as ``007`` stays text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -66,20 +67,22 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
-    """Read a comma-separated text export with a header row and the declared schema.
+    """Read a comma-separated text export with a header row into the declared schema.
 
-    Fields are matched by header name, quotes are escaped by doubling, and every
-    value the schema types as text stays text exactly as delivered.
+    Every field is first read as text (no inference pass over the data), then the
+    declared columns are picked by header name, in any order the file has them, and
+    cast to their declared types; a value that does not fit its type fails the job
+    (ANSI casts).  Quotes are escaped by doubling and quoted fields may span lines.
     """
     schema = RAW_SCHEMAS[name]
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    text = (
+        spark.read.option("header", True)
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("enforceSchema", False)
+        .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .csv(paths)
     )
+    return text.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -79,7 +79,9 @@ def export_csv(df: DataFrame, path: str, order_by: list) -> None:
     """Write a CSV folder with a header row, quoting values so they read back unchanged.
 
     Array columns are joined with commas first, since CSV has no array type.  Rows are
-    globally sorted by ``order_by``; the part files keep that order.
+    globally sorted by ``order_by``; the part files keep that order.  NULL is written as an
+    empty field; an empty string is written quoted, though readers with default options
+    also read it back as NULL.
     """
     cols = []
     for field in df.schema.fields:
