@@ -25,23 +25,32 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def storage_root(spark: SparkSession, default: str | None = None) -> str:
-    """A fresh folder for one run's tables under the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate tables and checkpoints.
 
-    The shared folder is read from ``spark.checkpoint.dir``; ``default`` is used only
-    when the session names none (local tests).
+    ``spark.checkpoint.dir`` wins; otherwise the SparkContext's checkpoint folder, and
+    failing that the session's table warehouse (``spark.sql.warehouse.dir``), which a
+    cluster keeps on storage every executor can reach.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or default
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("spark.checkpoint.dir is unset and no default folder was given")
-    return f"{base.rstrip('/')}/ledgerline-{uuid.uuid4().hex[:12]}"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        base = f"{warehouse.rstrip('/')}/_ledgerline" if warehouse else None
+    if not base:
+        raise ValueError("no shared folder: set spark.checkpoint.dir")
+    return base
+
+
+def storage_root(spark: SparkSession) -> str:
+    """A fresh folder for one run's tables under the cluster's shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/ledgerline-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, made the SparkContext's
-    checkpoint folder so ``DataFrame.checkpoint()`` can cut long lineages."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir is unset; iterative jobs need a shared checkpoint folder")
+    """Make the shared folder the SparkContext's checkpoint folder, so
+    ``DataFrame.checkpoint()`` can cut long lineages, and return it."""
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir()
+    base = shared_folder(spark)
     spark.sparkContext.setCheckpointDir(base)
     return base
