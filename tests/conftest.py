@@ -57,3 +57,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return f"{data_root()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return f"{data_root()}/odd"

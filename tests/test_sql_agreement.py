@@ -30,3 +30,24 @@ def test_matches_sql_small(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(n for n in SQL if n not in HEAVY))
 def test_matches_sql_medium(spark, medium_dir, name):
     _check(spark, name, medium_dir)
+
+
+# Jobs built on the latest version of each transaction, which must refuse an id whose
+# newest rows disagree rather than pick one of them.
+LATEST_VERSION_JOBS = {"upsert_transactions_latest", "card_geo_velocity", "decline_streaks_per_card"}
+
+
+@pytest.mark.parametrize("name", sorted(n for n in SQL if n not in HEAVY | LATEST_VERSION_JOBS))
+def test_matches_sql_odd_rows(spark, odd_dir, name):
+    """Tables with nulls, repeated rows and repeated keys give the same rows as well."""
+    _check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(LATEST_VERSION_JOBS))
+def test_conflicting_latest_rows_fail_the_job(spark, odd_dir, name):
+    """Where one id has two different newest rows, the job fails instead of choosing."""
+    latest = duckdb_rows(SQL["upsert_transactions_latest"], odd_dir, RAW_TABLES)
+    ids = [row[0] for row in latest]
+    assert len(ids) > len(set(ids)), "the odd tables should hold a conflicting id"
+    with pytest.raises(Exception, match="conflicting rows for transaction id"):
+        getattr(jobs, name)(spark, odd_dir).collect()
