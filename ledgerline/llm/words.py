@@ -118,3 +118,36 @@ def shingles(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(SHINGLE_WORDS):
         total += np.where(k < room, padded[at + k], np.uint64(0)) * _FACTORS[k]
     return mix(total), bounds
+
+
+def char_grams(data: np.ndarray, bounds: np.ndarray, sizes: tuple[int, ...], lower: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the runs of characters of texts that lie one after another in ``data``.
+
+    For each size, one hash per character, of the run that starts there; runs that would leave their
+    text are 0. Also the bounds of each text's characters.
+    """
+    starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    chars = np.searchsorted(starts, bounds)
+    codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    sums, back = sums[starts], _powers_of(_BASE_INVERSE, len(data))[starts[:-1]]
+    found = []
+    for size in sizes:
+        runs = np.zeros(len(back), np.uint64)
+        if len(back) >= size:
+            runs[: len(back) - size + 1] = mix((sums[size:] - sums[:-size]) * back[: len(back) - size + 1] + np.uint64(size)) | np.uint64(1)
+        for k in range(1, size):  # the last runs of a text would reach into the next one
+            last = chars[1:] - k
+            runs[last[last >= chars[:-1]]] = 0
+        found.append(runs)
+    return found, chars
+
+
+def sums_per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each text's values; 0 for a text without any."""
+    sums = np.zeros(len(bounds) - 1)
+    filled = np.flatnonzero(np.diff(bounds))
+    if len(filled):
+        sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=np.float64)
+    return sums
