@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from ledgerline.llm.labelled import SAMPLE_ROWS, labelled_sample, score_texts, sigmoid
 from ledgerline.llm.words import char_grams, text_slices
 
-GRAM_SIZES = (4,)
+GRAM_SIZES = (4, 6)
 BUCKET_BITS = 20
 LEAST_TEXTS = 3
-LEAST_RATIO = 1.0
-PASSES = 8
+LEAST_RATIO = 1.5
+PASSES = 12
 RATE = 0.5
 DECAY = 1e-5
 
