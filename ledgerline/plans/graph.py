@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.plans.components import connected_components
 from ledgerline.session import checkpoint_dir
 
 
@@ -18,35 +19,15 @@ def user_card_links(raw: DataFrame, cards: DataFrame) -> DataFrame:
 def shared_card_user_groups(raw: DataFrame, cards: DataFrame) -> DataFrame:
     """Users joined by a path of shared cards, labelled by the smallest user id in the group.
 
-    Min-label propagation on the user-card graph: each round every card takes the
-    smallest label among its users, every user the smallest label among its cards, and
-    then every label jumps to its own label's label (pointer jumping), which shortens
-    long chains.  Rounds repeat until no label changes.  All steps are grouped
-    aggregates and equi-joins, so a card shared by many users costs one partial row per
-    task.  Each round's labels are written with ``checkpoint()`` into the session's shared
-    checkpoint folder, which cuts the lineage and lets a lost executor's work be re-read
-    instead of recomputed from the first round.
+    Every card ties its users to the smallest of them, which keeps the links as many as the
+    pairs of user and card however popular a card is; the groups are the connected
+    components of these links.
     """
-    spark = raw.sparkSession
-    checkpoint_dir(spark)
-    links = user_card_links(raw, cards).checkpoint()
-    labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    while True:
-        card_label = links.join(labels, "user_id").groupBy("card_id").agg(F.min("label").alias("cl"))
-        via_cards = links.join(card_label, "card_id").groupBy("user_id").agg(F.min("cl").alias("l2"))
-        step = labels.join(via_cards, "user_id").select(
-            "user_id", F.least("label", "l2").alias("label")
-        )
-        hop = step.select(F.col("user_id").alias("_u"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, step["label"] == hop["_u"], "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce("_ll", F.col("label"))).alias("label")
-        )
-        new_labels = jumped.checkpoint()
-        old = labels.select("user_id", F.col("label").alias("_old"))
-        changed = new_labels.join(old, "user_id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
+    checkpoint_dir(raw.sparkSession)
+    users = user_card_links(raw, cards).checkpoint()
+    smallest = users.groupBy("card_id").agg(F.min("user_id").alias("dst"))
+    links = users.join(smallest, "card_id").select(F.col("user_id").alias("src"), "dst")
+    labels = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")
