@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import find_words, mix, shingles, text_slices
 from ledgerline.plans.components import connected_components
-from ledgerline.session import storage_root
+from ledgerline.plans.stored import stored
 
 COORDINATES = 32
 MISS = 2e-5  # chance that a pair just similar enough agrees in fewer coordinates than asked for
@@ -174,14 +174,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     doc_id that can be reached over links, and ``kept`` marks the document that has it. Other columns are
     not read. Rows without a doc_id get the component of their text but are never kept.
     """
-    spark, folder = docs.sparkSession, storage_root(docs.sparkSession)
     matches = least_matches(percent / 100)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
     sketches = stored(docs.mapInArrow(_sketch, _SKETCH), "sketches")
     same = ["print_1", "print_2", "n_shingles"]
     classes = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"))

@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import byte_bpe, token_store, url_rules
+from ledgerline.llm import byte_bpe, fertility, quality_model, token_store, url_rules
+from ledgerline.llm import near_duplicates as copies
+from ledgerline.llm import toxicity as toxicity_model
 from ledgerline.session import storage_root
 
 # Host, path and verdict of the rules that pages are judged by.
@@ -50,3 +52,23 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
         outputs=("n_tokens", "ids_sha256", "decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity_model.toxicity(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled ones."""
+    return quality_model.quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word counts, repeats and vocabulary fit of each document, and whether it is kept."""
+    return fertility.judge_texts(table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which one of it is kept."""
+    return copies.near_duplicates(table(spark, source_dir, "documents"), percent=85)

@@ -73,6 +73,12 @@ class Words:
         values = codes[self.data] * _powers_of(_BASE, len(self.data))
         return mix(np.add.reduceat(values, self.start) * _powers_of(_BASE_INVERSE, len(self.data))[self.start])
 
+    def spans(self) -> np.ndarray:
+        """A 64-bit hash of each span from ``start`` to ``end``, blanks inside it included."""
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[self.data] * _powers_of(_BASE, len(self.data)), out=sums[1:])
+        return mix((sums[self.end] - sums[self.start]) * _powers_of(_BASE_INVERSE, len(self.data) + 1)[self.start])
+
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``limit`` bytes: first row, end row, their bytes, their bounds.
