@@ -36,7 +36,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     sample = docs.select(F.col(key).alias("text_key"), F.col(text).alias("text")).where(F.length("text") <= SAMPLE_CHARS).join(
         F.broadcast(drawn), F.col("text_key") == F.col("sample_key")
     )
-    return sample.select("sample_key", "text", "label").toArrow().sort_by([("sample_key", "ascending"), ("text", "ascending"), ("label", "ascending")])
+    # Repeated keys give one text each, so that the sample stays bounded.
+    return sample.groupBy("sample_key", "label").agg(F.min("text").alias("text")).toArrow().sort_by([("sample_key", "ascending"), ("text", "ascending"), ("label", "ascending")])
 
 
 def score_texts(docs: DataFrame, scorer: Scorer, threshold: float, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,5 +60,18 @@ def score_texts(docs: DataFrame, scorer: Scorer, threshold: float, key: str = "d
     )
 
 
+def keep_texts(docs: DataFrame, scorer: Scorer, threshold: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, bounds in text_slices(batch.column(at)):
+                yield batch.slice(low, high - low).filter(pa.array(shared.value(data, bounds) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -50, 50)))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.labelled import SAMPLE_ROWS, labelled_sample, score_texts, sigmoid
+from ledgerline.llm.labelled import SAMPLE_ROWS, keep_texts, labelled_sample, score_texts, sigmoid
 from ledgerline.llm.words import char_grams, find_words, mix, sums_per_text, text_slices
 
 GRAM_SIZES = (3, 4)
@@ -88,11 +88,21 @@ def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     return QualityModel(weights, float(bias[1] - bias[0]))
 
 
+def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+    """A model of at most ``rows`` texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) has."""
+    sample = labelled_sample(docs, labels, "quality", rows)
+    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+
+
 def quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, threshold: float = THRESHOLD) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with a model of ``labels`` (doc_id, quality).
 
-    Learns from at most ``rows`` labelled rows. Returns doc_id, held_out, score (0 to 1) and predicted;
-    a text without characters gets the score of the bias.
+    Returns doc_id, held_out, score (0 to 1) and predicted; a null text counts as an empty one, which
+    gets the score of the bias. Without labels, every score is one half.
     """
-    sample = labelled_sample(docs, labels, "quality", rows)
-    return score_texts(docs, fit(sample["text"].combine_chunks(), sample["label"].to_numpy()), threshold)
+    return score_texts(docs, learn(docs, labels, rows), threshold)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that ``quality`` predicts to be good, with all their columns."""
+    return keep_texts(docs, learn(docs, labels, rows), threshold)

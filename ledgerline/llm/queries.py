@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import byte_bpe, fertility, quality_model, token_store, url_rules
+from ledgerline.llm import benchmark_leaks, byte_bpe, fertility, licences, quality_model, token_store, url_rules
 from ledgerline.llm import near_duplicates as copies
 from ledgerline.llm import toxicity as toxicity_model
 from ledgerline.session import storage_root
@@ -72,3 +72,13 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and which one of it is kept."""
     return copies.near_duplicates(table(spark, source_dir, "documents"), percent=85)
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence notices in each document."""
+    return licences.licence_notices(table(spark, source_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, and which."""
+    return benchmark_leaks.benchmark_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
