@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import text_slices
 
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 4_000
 SAMPLE_CHARS = 40_000  # longer texts are scored, but not learned from
+LEARNING_BYTES = 200_000  # of text at once, which bounds the memory of features in the making
 
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]  # texts' bytes and bounds to scores from 0 to 1
 

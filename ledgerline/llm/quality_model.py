@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.labelled import SAMPLE_ROWS, keep_texts, labelled_sample, score_texts, sigmoid
+from ledgerline.llm.labelled import LEARNING_BYTES, SAMPLE_ROWS, keep_texts, labelled_sample, score_texts, sigmoid
 from ledgerline.llm.words import char_grams, find_words, mix, sums_per_text, text_slices
 
 GRAM_SIZES = (3, 4)
@@ -60,7 +60,7 @@ class QualityModel:
 def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """Learn from texts and their labels (1: good)."""
     found = []
-    for low, high, data, bounds in text_slices(texts):
+    for low, high, data, bounds in text_slices(texts, LEARNING_BYTES):
         groups = _features(data, bounds)
         for i in range(high - low):
             buckets = np.concatenate([b[ends[i] : ends[i + 1]] for b, ends in groups])

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.labelled import SAMPLE_ROWS, labelled_sample, score_texts, sigmoid
+from ledgerline.llm.labelled import LEARNING_BYTES, SAMPLE_ROWS, labelled_sample, score_texts, sigmoid
 from ledgerline.llm.words import char_grams, text_slices
 
 GRAM_SIZES = (4, 6)
@@ -53,8 +53,9 @@ class ToxicityModel:
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Learn from texts and their labels (1: toxic). Without both labels every score is the same."""
     everything, found = np.ones(1 << BUCKET_BITS, bool), []
-    for _, _, data, bounds in text_slices(texts):
+    for _, _, data, bounds in text_slices(texts, LEARNING_BYTES):
         buckets, ends = present_grams(data, bounds, everything)
+        buckets = buckets.astype(np.int32)
         found += [buckets[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
     counts = np.zeros((2, 1 << BUCKET_BITS))
     for buckets, label in zip(found, labels, strict=True):

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000  # texts worked on at once; a longer text is a slice of its own
+SLICE_BYTES = 1_000_000  # texts worked on at once; a longer text is a slice of its own
 SHINGLE_WORDS = 5
 
 _BLANK = np.zeros(256, bool)
@@ -87,9 +87,9 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     """
     if column.null_count:
         column = column.fill_null("")
-    column = column.cast(pa.large_string())
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    bounds = np.frombuffer(offsets, width)[column.offset : column.offset + len(column) + 1].astype(np.int64) if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     low = 0
     while low < len(column):
