@@ -19,6 +19,7 @@ from ledgerline.llm.words import char_grams, find_words, mix, sums_per_text, tex
 GRAM_SIZES = (3, 4)
 PAIR_DISTANCES = (1, 2, 3, 4)
 BUCKET_BITS = 18
+MOST_COUNTED = (1 << 32 - BUCKET_BITS) - 1  # of one feature in one training text
 VECTOR_SIZE = 8
 PASSES = 5
 RATE = 2.0
@@ -65,13 +66,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
         for i in range(high - low):
             buckets = np.concatenate([b[ends[i] : ends[i + 1]] for b, ends in groups])
             buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
-            found.append((buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
+            # One number per feature halves the memory: its bucket, and above that how often it occurs.
+            found.append((np.minimum(counts, MOST_COUNTED) << BUCKET_BITS | buckets).astype(np.uint32))
     random = np.random.default_rng(0)
     vectors = (random.random((1 << BUCKET_BITS, VECTOR_SIZE), dtype=np.float32) - 0.5) / VECTOR_SIZE
     output, bias, step = np.zeros((2, VECTOR_SIZE), np.float32), np.zeros(2, np.float32), 0
     for _ in range(PASSES):
         for i in random.permutation(len(found)):
-            buckets, shares = found[i]
+            buckets, counts = found[i] & ((1 << BUCKET_BITS) - 1), found[i] >> BUCKET_BITS
+            shares = (counts / max(1, counts.sum())).astype(np.float32)
             mean = shares @ vectors[buckets]
             scores = output @ mean + bias
             slope = np.exp(scores - scores.max())
