@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.pieces import PieceEncoder, byte_characters, load_tokenizer
+from ledgerline.llm.pieces import byte_characters, piece_encoder
 
 _TYPES = {
     "n_tokens": ("long", pa.int64()),
@@ -60,8 +60,8 @@ def encode_texts(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        encoder, decoder = PieceEncoder(tokenizer), ByteDecoder(tokenizer)
+        encoder = piece_encoder(tokenizer_path)
+        decoder = ByteDecoder(encoder.tokenizer)
         numbers = list(map(str, range(len(decoder.tokens))))
 
         def values(value: str) -> dict:

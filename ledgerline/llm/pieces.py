@@ -13,6 +13,7 @@ import os
 import re
 import string
 from array import array
+from functools import lru_cache
 
 # Splits a text into the parts that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,7 +74,7 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer to unsigned 32-bit little-endian ids."""
 
     def __init__(self, tokenizer, kept: int = KEPT_PIECES):
-        self._tokenizer, self._model, self._kept = tokenizer, tokenizer.model, kept
+        self.tokenizer, self._model, self._kept = tokenizer, tokenizer.model, kept
         self._names = {b: ord(c) for b, c in byte_characters().items()}
         self._after_blank: dict[str, bytes] = {}  # a word to the ids of the blank and the word
         self._whole: dict[str, bytes] = {}
@@ -119,10 +120,16 @@ class PieceEncoder:
         left, line, right = piece.partition("\n")
         if line and left.strip() and right and not left[-1].isspace() and not right[0].isspace():
             return self._ids(left) + self._merged(line) + self._ids(right)
-        return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def _merged(self, part: str) -> bytes:
         """Ids of one part that the pattern would not split."""
         if not part.isascii():
             part = part.encode().decode("latin-1")
         return array("I", [x.id for x in self._model.tokenize(part.translate(self._names))]).tobytes()
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_path: str) -> PieceEncoder:
+    """An encoder that all tasks of a worker share, with the pieces it remembers."""
+    return PieceEncoder(load_tokenizer(tokenizer_path))

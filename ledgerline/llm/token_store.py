@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.pieces import PieceEncoder, load_tokenizer
+from ledgerline.llm.pieces import piece_encoder
 
 SEGMENT_TOKENS = 1_000_000
 
@@ -77,7 +77,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, shard = PieceEncoder(load_tokenizer(tokenizer_path)), TaskContext.get().partitionId()
+        encoder, shard = piece_encoder(tokenizer_path), TaskContext.get().partitionId()
         runs: list[bytes] = []
         doc_ids: list[int] = []
         doc_starts: list[int] = []
