@@ -2,15 +2,17 @@
 
 Amounts are stored as doubles, but sums, means and rounding are done on decimals
 so that results are exact and a half cent always rounds away from zero.
-``decimal(18,6)`` fits in a 64-bit long, which keeps Spark on its fast decimal path.
+An amount too large for the type fails the job.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(18,6)"
+MONEY_TYPE = "decimal(28,10)"
 
 
 def as_money(col: Column | str) -> Column:
@@ -30,6 +32,17 @@ def money_sum(col: Column | str, zero_if_empty: bool = False) -> Column:
     return F.coalesce(total, F.lit(0.0)) if zero_if_empty else total
 
 
+def mean_in_cents(total: Column, count: Column) -> Column:
+    """``total / count`` rounded once, to cents, halves away from zero; NULL for a count of 0.
+
+    Whole cents come from an integer division, so no digit of the quotient is cut before it is rounded.
+    """
+    n = F.nullif(count, F.lit(0)).cast("decimal(20,0)")
+    half_cents, cents = n * F.lit(Decimal("0.005")), n * F.lit(Decimal("0.01"))
+    size = F.call_function("div", F.abs(total).cast("decimal(34,10)") + half_cents, cents)
+    return F.when(total < 0, -size).otherwise(size) / F.lit(100.0)
+
+
 def money_avg(col: Column | str) -> Column:
-    """Exact decimal mean of an amount, rounded to cents; NULL for no values."""
-    return round_money(F.avg(as_money(col)))
+    """Exact mean of an amount, rounded to cents; NULL for no values."""
+    return mean_in_cents(F.sum(as_money(col)), F.count(col))

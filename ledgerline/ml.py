@@ -75,7 +75,7 @@ def decline_risk_model(latest: DataFrame, model_path: str) -> DataFrame:
             F.col("declined").cast("double").alias("label"),
         )
     )
-    encoder = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"])
+    encoder = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["log_amount", "amount_100", "hour_vec", "weekday_vec", "log_basket", "no_place",
                    "zero_amount", "rate", "volume"],

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.parsing import PLAIN_NUMBER, parse_plain_number
+from ledgerline.functions.parsing import PLAIN_NUMBER, parse_plain_number, readable_product_ids
 
 
 # ---------------------------------------------------------------- privacy
@@ -193,26 +193,24 @@ def quarantine_transactions(
     """Raw rows failing at least one check, with the sorted names of the failed checks.
 
     Each reference check is a left join against the distinct keys of the other table,
-    flagged through a marker column.  The product check explodes each row's distinct
-    elements, so only rows with a list pay for it; a row id carries the result back.
+    flagged through a marker column.  The product check explodes each distinct list once
+    and joins its verdict back on the list's text; a malformed element matches no product.
     """
-    rows = raw.withColumn("_row", F.monotonically_increasing_id())
     user_keys = users.select("user_id").distinct().withColumn("_user_ok", F.lit(True))
     company_keys = companies.select(F.col("company_id").alias("business_id")).distinct() \
         .withColumn("_company_ok", F.lit(True))
     catalog = products.select(F.col("id").alias("_pid")).distinct().withColumn("_pid_ok", F.lit(True))
 
-    from ledgerline.functions.parsing import parse_product_ids
-
-    elems = rows.select("_row", F.explode(F.array_distinct(parse_product_ids("product_ids"))).alias("_pid"))
-    unknown_rows = (
+    lists = raw.select("product_ids").where(F.col("product_ids").isNotNull()).distinct()
+    elems = lists.select("product_ids", F.explode(F.array_distinct(readable_product_ids("product_ids"))).alias("_pid"))
+    unknown_lists = (
         elems.join(catalog, "_pid", "left").where(F.col("_pid_ok").isNull())
-        .select("_row").distinct().withColumn("_unknown_product", F.lit(True))
+        .select("product_ids").distinct().withColumn("_unknown_product", F.lit(True))
     )
     checked = (
-        rows.join(user_keys, "user_id", "left")
+        raw.join(user_keys, "user_id", "left")
         .join(company_keys, "business_id", "left")
-        .join(unknown_rows, "_row", "left")
+        .join(unknown_lists, "product_ids", "left")
     )
     flags = [
         (~_readable(F.col("amount")), "bad_amount"),

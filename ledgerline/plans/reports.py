@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import MONEY_TYPE, as_money, money_avg, money_sum, round_money
+from ledgerline.functions.money import MONEY_TYPE, as_money, mean_in_cents, money_avg, money_sum, round_money
 from ledgerline.operators.relational import (
     accepted,
     distinct_elements,
@@ -48,10 +49,9 @@ def top_revenue_days(tx: DataFrame, year: int = 2021, k: int = 5) -> DataFrame:
     return (
         tx.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
         .groupBy(utc_date().alias("transaction_date"))
-        .agg(F.sum(as_money("amount")).alias("_total"))
-        .orderBy(F.col("_total").desc(), F.col("transaction_date").asc())
+        .agg(money_sum("amount").alias("total"))
+        .orderBy(F.col("total").desc(), F.col("transaction_date").asc())
         .limit(k)
-        .select("transaction_date", round_money(F.col("_total")).alias("total"))
     )
 
 
@@ -100,20 +100,20 @@ def marketing_kpis(companies: DataFrame, tx: DataFrame, threshold: float = 260)
     grouped = joined.groupBy("company_name", "phone", "country").agg(
         F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
     )
-    mean = F.col("_sum") / F.nullif(F.col("_n"), F.lit(0)).cast("decimal(20,0)")
+    above = F.col("_sum") > F.lit(Decimal(str(threshold))) * F.col("_n").cast("decimal(20,0)")
     return grouped.select(
         "company_name",
         "phone",
         "country",
-        round_money(mean).alias("average_amount"),
-        F.when(mean > F.lit(threshold), F.lit("Premium")).otherwise(F.lit("Standard")).alias("client_tier"),
+        mean_in_cents(F.col("_sum"), F.col("_n")).alias("average_amount"),
+        F.when(above, F.lit("Premium")).otherwise(F.lit("Standard")).alias("client_tier"),
     )
 
 
 MARKETING_KPIS_VIEW_SQL = """
 CREATE OR REPLACE VIEW {database}.v_marketing_kpis AS
 WITH per_company AS (
-  SELECT business_id, SUM(CAST(amount AS DECIMAL(18,6))) AS s, COUNT(amount) AS n
+  SELECT business_id, SUM(CAST(amount AS DECIMAL(28,10))) AS s, COUNT(amount) AS n
   FROM {companies_db}.transactions_clean GROUP BY business_id
 ), grouped AS (
   SELECT c.company_name, c.phone, c.country, SUM(p.s) AS s, SUM(p.n) AS n
@@ -122,8 +122,9 @@ WITH per_company AS (
   GROUP BY c.company_name, c.phone, c.country
 )
 SELECT company_name, phone, country,
-       CAST(ROUND(s / CAST(NULLIF(n, 0) AS DECIMAL(20,0)), 2) AS DOUBLE) AS average_amount,
-       CASE WHEN s / CAST(NULLIF(n, 0) AS DECIMAL(20,0)) > {threshold} THEN 'Premium'
+       SIGN(s) * ((CAST(ABS(s) AS DECIMAL(34,10)) + CAST(NULLIF(n, 0) AS DECIMAL(20,0)) * 0.005)
+         DIV (CAST(NULLIF(n, 0) AS DECIMAL(20,0)) * 0.01)) / 100D AS average_amount,
+       CASE WHEN s > {threshold} * CAST(n AS DECIMAL(20,0)) THEN 'Premium'
             ELSE 'Standard' END AS client_tier
 FROM grouped
 """
