@@ -22,9 +22,10 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 KEPT_WORDS = 300_000  # words whose tokens a worker remembers
 
-# How far outside the quartiles a text may lie, in distances between them, and the least such
-# distance as a share of the median (for the byte share: in absolute terms).
-REACH = 5.0
+# How far outside the quartiles a text may lie over all measures together, in distances between the
+# quartiles, and the least such distance as a share of the median (for the byte share: in absolute terms).
+# Of texts labelled as poor about four fifths lie farther out, of those labelled as good about one in a hundred.
+REACH = 2.0
 LEAST_SPREAD = {"chars_per_token": 0.04, "byte_share": 0.02, "entropy": 0.04}
 
 _SYMBOLS = np.zeros(256, bool)
@@ -162,13 +163,14 @@ def judge_texts(docs: DataFrame, model_path: str) -> DataFrame:
         *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in LEAST_SPREAD]
     )
     bands = quartiles.toDF("band_lang", "band_size", *[f"{m}_band" for m in LEAST_SPREAD])
-    inside = F.lit(True)
+    squares = F.lit(0.0)
     for measure, least in LEAST_SPREAD.items():
         band = F.col(f"{measure}_band")
         spread = F.greatest(band[2] - band[0], F.lit(least) * (1 if measure == "byte_share" else band[1]))
         # Few byte tokens are no fault.
-        above = F.lit(True) if measure == "byte_share" else F.col(measure) >= band[0] - REACH * spread
-        inside = inside & above & (F.col(measure) <= band[2] + REACH * spread)
+        below = F.lit(0.0) if measure == "byte_share" else band[0] - F.col(measure)
+        squares = squares + F.pow(F.greatest(below, F.col(measure) - band[2], F.lit(0.0)) / spread, F.lit(2.0))
+    inside = squares <= REACH**2
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("size_class") == F.col("band_size")), "left").select(
         "doc_id", *_COUNTS[:5], "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "n_tokens", *LEAST_SPREAD,
     )

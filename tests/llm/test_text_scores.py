@@ -62,6 +62,13 @@ def test_rule_counts(spark, small_dir):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def test_garbled_texts_are_rejected_and_clean_ones_kept(spark, medium_dir):
+    docs, labels = spark.read.parquet(f"{medium_dir}/documents.parquet"), spark.read.parquet(f"{medium_dir}/labels.parquet")
+    found = judge_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).where("NOT base_failed")
+    kept = {label: [r.kept for r in found.join(labels.where(f"quality = {label}").select("doc_id").distinct(), "doc_id").collect()] for label in (0, 1)}
+    assert sum(kept[0]) < 0.5 * len(kept[0]) and sum(kept[1]) > 0.97 * len(kept[1])
+
+
 def test_licence_notices(spark):
     texts = {
         1: "Some prose about rivers.\nReleased under the MIT License.\nMore prose.", 2: "He renewed his driving licence. It was cheap.", 3: None, 4: "",
