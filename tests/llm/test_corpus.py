@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from ledgerline.llm.benchmark_leaks import benchmark_leaks
 
@@ -14,6 +16,25 @@ def test_whole_items_are_found_and_others_are_not(spark, medium_dir):
     assert len({d for d, _ in found}) < 0.2 * len(texts)
 
 
+def test_reworded_items_are_found(spark, medium_dir):
+    docs, items = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{medium_dir}/benchmark.parquet")
+    rng, texts = random.Random(6), [r.text.split() for r in docs.where("length(text) > 800").orderBy("doc_id").limit(300).collect()]
+    # Made-up leaks: items with three tenths of their words replaced, inside other texts. The answer, four words, stays.
+    placed, answers = [], []
+    for item in items.orderBy("item_id").collect():
+        words = item.text.split()
+        answers.append((item.item_id, item.text, " ".join(words[-4:])))
+        for _ in range(3):
+            before, other, after = rng.sample(texts, 3)
+            changed = set(rng.sample(range(len(words) - 4), int(0.3 * len(words))))
+            reworded = [rng.choice(other) if i in changed else w for i, w in enumerate(words)]
+            placed.append((-1 - len(placed), " ".join([*before[: rng.randrange(60)], *reworded, *after[:60]]), item.item_id))
+    leaked = spark.createDataFrame([row[:2] for row in placed], docs.schema)
+    found = benchmark_leaks(docs.union(leaked), spark.createDataFrame(answers, "item_id long, text string, answer string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.where("doc_id < 0").collect()}
+    assert len({(d, i) for d, _, i in placed} & pairs) >= 0.98 * len(placed)
+
+
 def test_odd_rows(spark):
     # Made-up passages: an item in a text, one in another order of words, and texts without words.
     item = "the quick amber lantern follows nine patient otters across a frozen harbour"
