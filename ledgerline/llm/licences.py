@@ -3,8 +3,9 @@
 A paragraph is a line, cut further at sentence ends. Its words and word pairs feed a sparse logistic
 regression over the licence families and the class "no licence". It learns from pieces of the families' own
 notices, varied at random, and from paragraphs of the corpus. Its probabilities are calibrated on pieces it
-has not learned from. Only a confident paragraph that also shares most of its word pairs with a
-template of the family counts.
+has not learned from. Only a confident paragraph that also shares most of its word pairs with the
+templates of the family counts. In a paragraph that says other things too, the same is asked of each stretch
+that reads like a template; it must name the licence or hold most of a notice.
 """
 
 from __future__ import annotations
@@ -55,6 +56,12 @@ NOTICES = {
     "Proprietary": ["Copyright, all rights reserved.", "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
 
+# Word pairs that name a family, so that a few words around them make a notice.
+NAMES = {
+    "MIT": ["mit license"], "Apache": ["apache license", "apache 2"], "BSD": ["bsd license"], "GPL": ["gnu general", "gnu gpl"], "MPL": ["mozilla public"],
+    "CC-BY": ["creative commons", "cc by"], "CC-BY-NC": ["creative commons", "cc by"], "CC0": ["cc0 1", "public domain"], "Proprietary": ["rights reserved"],
+}
+
 # Invented sentences that use words of licence notices for something else.
 OTHER_SENTENCES = [
     "She renewed her driving licence in the spring.", "The restaurant lost its license to serve wine.", "The general public is free to visit the garden.",
@@ -71,6 +78,8 @@ PASSES = 6
 RATE = 1.0
 LEAST_PROBABILITY = 0.8
 LEAST_OVERLAP = 0.6
+MOST_FOREIGN = 3  # word pairs in a row that no template has, inside one notice
+LEAST_NAMED = 3  # known word pairs of a stretch that names its licence
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[list(b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~""")] = 32
@@ -169,37 +178,90 @@ def fit(corpus: list[str]) -> LicenceModel:
     return model
 
 
-def _templates() -> dict[str, set[tuple[str, str]]]:
-    return {family: {p for n in notices for p in _pairs(n)} for family, notices in NOTICES.items()}
-
-
 def _pairs(text: str) -> list[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower())
     return list(zip(words, words[1:], strict=False))
 
 
-def _notices(model: LicenceModel, templates: dict, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, dict]]:
+_WHOLE = {family: [set(_pairs(n)) for n in notices] for family, notices in NOTICES.items()}
+_TEMPLATES = {family: set().union(*notices) for family, notices in _WHOLE.items()}
+
+
+def _runs(known: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of the parts of ``known`` with few gaps, cut where they are fullest."""
+    low, high, total = 0, -1, 0.0
+    for k in np.flatnonzero(known).tolist():
+        total -= LEAST_OVERLAP * (k - high)
+        if high < 0 or k - high > MOST_FOREIGN or total < 0:
+            if high > 0:
+                yield low, high
+            low, total = k, 0.0
+        total += 1 - LEAST_OVERLAP
+        high = k + 1
+    if high > 0:
+        yield low, high
+
+
+def _is_notice(own: list[tuple[str, str]], family: str) -> bool:
+    """Whether a stretch names its licence or holds most of a notice."""
+    held = set(own)
+    named = any(tuple(name.split()) in held for name in NAMES[family])
+    if named and len(held & _TEMPLATES[family]) >= LEAST_NAMED:
+        return True
+    return any(len(held & notice) >= LEAST_OVERLAP * len(notice) for notice in _WHOLE[family])
+
+
+def _notices(model: LicenceModel, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, dict]]:
     """Text and description of each licence notice."""
     cuts = paragraphs(data, bounds)
     words, single, pairs = _features(data, cuts)
-    # A paragraph with under two fifths of known word pairs cannot pass the comparison with a template.
-    known = np.bincount(words.text_of_word(), model.row[pairs] > 0, minlength=len(words.counts))
-    for k in np.flatnonzero((known > 0) & (known >= 0.4 * (words.counts - 1))):
-        a, b = words.first[k], words.first[k + 1]
-        rows = np.unique(np.append(model.row[np.concatenate([single[a:b], pairs[a:b]])], 0))
+
+    def judge(a: int, b: int) -> tuple[str, float]:
+        """The likeliest family of the words from a to b."""
+        rows = np.unique(np.append(model.row[np.concatenate([single[a:b], pairs[a : b - 1]])], 0))
         chances = model.probabilities(model.sums([rows]))[0]
-        best = int(chances.argmax())
-        if best == 0 or chances[best] < LEAST_PROBABILITY:
+        return FAMILIES[int(chances.argmax())], float(chances.max())
+
+    # Places of known word pairs, and stretches of them without long gaps; no notice reaches beyond one.
+    at = np.flatnonzero(model.row[pairs] > 0)
+    paragraph = np.searchsorted(words.first, at, "right") - 1
+    begins = np.flatnonzero(np.append(True, (np.diff(at) > MOST_FOREIGN + 1) | (np.diff(paragraph) > 0))[: len(at)])
+    ends = np.append(begins[1:], len(at))[: len(begins)]
+    whole: dict[int, bool] = {}
+    for k, low, high in zip(paragraph[begins].tolist(), at[begins].tolist(), (at[ends - 1] + 2).tolist(), strict=True):
+        if whole.get(k):
             continue
-        start, end = words.start[a], words.end[b - 1]
-        own = _pairs(data[start:end].tobytes().decode("utf-8", "replace"))
-        overlap = sum(p in templates[FAMILIES[best]] for p in own) / max(1, len(own))
-        if overlap >= LEAST_OVERLAP:
-            text = int(np.searchsorted(bounds, start, "right")) - 1
-            before = data[bounds[text] : end]
-            chars = np.cumsum((before & 0xC0) != 0x80)
-            first = int(chars[start - bounds[text]]) - 1
-            yield text, {"start": first, "end": int(chars[-1]), "family": FAMILIES[best], "probability": float(chances[best]), "overlap": float(overlap)}
+        found = []
+        if k not in whole:
+            first, last = int(words.first[k]), int(words.first[k + 1])
+            n = np.searchsorted(at, last) - np.searchsorted(at, first)
+            whole[k] = False
+            if n >= 0.4 * (last - first - 1):
+                family, chance = judge(first, last)
+                own = _pairs(data[words.start[first] : words.end[last - 1]].tobytes().decode("utf-8", "replace"))
+                overlap = sum(p in _TEMPLATES.get(family, ()) for p in own) / max(1, len(own))
+                if chance >= LEAST_PROBABILITY and overlap >= LEAST_OVERLAP:
+                    whole[k] = True
+                    found.append((first, last, family, chance, overlap))
+        if not found and high - low > 2:
+            text = [data[a:b].tobytes().decode("utf-8", "replace").lower() for a, b in zip(words.start[low:high].tolist(), words.end[low:high].tolist(), strict=True)]
+            own = list(zip(text, text[1:], strict=False))
+            runs = []
+            for family, template in _TEMPLATES.items():
+                known = np.array([p in template for p in own])
+                runs += [(int(known[a:b].sum()), a, b, family) for a, b in _runs(known) if b - a > 1 and _is_notice(own[a:b], family)]
+            # The fullest first: a licence's name may hold another one's.
+            taken = np.zeros(len(text), bool)
+            for n, a, b, family in sorted(runs, key=lambda run: (-run[0], run[1:])):
+                likeliest, chance = judge(low + a, low + b + 1)
+                if likeliest == family and chance >= LEAST_PROBABILITY and not taken[a : b + 1].any():
+                    taken[a : b + 1] = True
+                    found.append((low + a, low + b + 1, family, chance, n / (b - a)))
+        for a, b, family, chance, overlap in sorted(found):
+            start, end = words.start[a], words.end[b - 1]
+            text_at = int(np.searchsorted(bounds, start, "right")) - 1
+            chars = np.cumsum((data[bounds[text_at] : end] & 0xC0) != 0x80)
+            yield text_at, {"start": int(chars[start - bounds[text_at]]) - 1, "end": int(chars[-1]), "family": family, "probability": chance, "overlap": float(overlap)}
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
@@ -213,14 +275,14 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     share = F.lit(CORPUS_DOCUMENTS) / F.greatest(F.lit(docs.count()), F.lit(1))
     sample = docs.where(F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(1 << 30)) < share * (1 << 30)).select(F.explode(F.slice(F.split("text", r"\n|(?<=[.!?]) "), 1, 20)).alias("text"))
     corpus = sample.where(F.length("text").between(10, 1_000)).distinct().orderBy(F.xxhash64("text"), "text").limit(5 * CORPUS_DOCUMENTS).toArrow()["text"].to_pylist()
-    shared = docs.sparkSession.sparkContext.broadcast((fit(corpus), _templates()))  # its size depends on the notices only
+    shared = docs.sparkSession.sparkContext.broadcast(fit(corpus))  # its size depends on the notices only
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             notices: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for low, _, data, bounds in text_slices(batch.column(1)):
-                for text, notice in _notices(*shared.value, data, bounds):
+                for text, notice in _notices(shared.value, data, bounds):
                     notices[low + text].append(notice)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(notices, kind)], names=["doc_id", "notices"])
 

@@ -78,3 +78,23 @@ def test_licence_notices(spark):
     assert {k: r.families for k, r in found.items()} == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Apache"]}
     notice = found[1].notices[0]
     assert texts[1][notice.start : notice.end].startswith("Released under the MIT License")
+
+
+def test_licence_notices_inside_longer_lines(spark):
+    # Made-up sentences around usual wordings, and some that only sound alike.
+    texts = [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software "
+         "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+         "persons to whom the Software is furnished to do so, subject to the following conditions:", ["MIT"]),
+        ("This small tool for keeping track of books was written by two students and is released under the MIT License.", ["MIT"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.", ["CC-BY"]),
+        ("Copyright 2019 Northern Press Ltd, all rights reserved.", ["Proprietary"]),
+        ("The parser is released under the MIT License, while the much older printer module is licensed under the Apache License, Version 2.0.", ["Apache", "MIT"]),
+        ("The lecture notes of our department are available under CC BY-NC-SA 4.0 and can be printed at home.", ["CC-BY-NC"]),
+        ("The programme was released under the new minister in spring and the terms of the deal were kept.", []),
+        ("Permission is hereby refused to any person who arrives late, with or without a copy of this letter.", []),
+    ]
+    found = licence_notices(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.families for r in found} == {i: families for i, (_, families) in enumerate(texts)}
+    notice = next(r for r in found if r.doc_id == 1).notices[0]
+    assert texts[1][0][notice.start : notice.end] == "released under the MIT License"
