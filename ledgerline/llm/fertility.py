@@ -3,7 +3,8 @@
 Every word is tokenised by itself with a vocabulary that falls back to bytes. Ordinary prose of a language
 has much the same characters per token, share of byte tokens and token entropy; texts far outside the
 band of their language are rejected. The bands come from the quartiles of all texts of a language with
-about the same number of tokens, so they fit any language and vocabulary.
+about the same number of tokens, so they fit any language and vocabulary. Where there are too few such texts,
+the nearest lengths and the other languages stand in.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import SHINGLE_WORDS, Words, find_words, mix, shingles, text_slices
@@ -26,6 +27,7 @@ KEPT_WORDS = 300_000  # words whose tokens a worker remembers
 # quartiles, and the least such distance as a share of the median (for the byte share: in absolute terms).
 # Of texts labelled as poor about four fifths lie farther out, of those labelled as good about one in a hundred.
 REACH = 2.0
+LEAST_TEXTS = 20  # fewer texts of a language and length have no band of their own
 LEAST_SPREAD = {"chars_per_token": 0.04, "byte_share": 0.02, "entropy": 0.04}
 
 _SYMBOLS = np.zeros(256, bool)
@@ -147,30 +149,53 @@ def measure_texts(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).mapInArrow(measure, schema)
 
 
+def _bands(measured: DataFrame, name: str, *group: str) -> DataFrame:
+    """Quartiles per size class of each group, taken from the nearest class with enough texts."""
+    classes = measured.where(~F.col("base_failed")).groupBy(*group, "size_class").agg(
+        F.count("*").alias("n"), *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in LEAST_SPREAD]
+    )
+    own = Window.partitionBy(*group)
+    # Over all languages, the fullest class serves where none is full enough.
+    least = F.lit(LEAST_TEXTS) if group else F.least(F.lit(LEAST_TEXTS), F.max("n").over(own))
+    filled = F.when(F.col("enough"), F.struct("size_class", *LEAST_SPREAD))
+    before = F.last(filled, True).over(own.orderBy("size_class").rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(filled, True).over(own.orderBy("size_class").rowsBetween(0, Window.unboundedFollowing))
+    nearer = F.col("after.size_class") - F.col("size_class") < F.col("size_class") - F.col("before.size_class")
+    return classes.withColumn("enough", F.col("n") >= least).withColumns({"before": before, "after": after}).select(
+        *group, "size_class", F.when(F.col("before").isNull() | nearer, F.col("after")).otherwise(F.col("before")).alias(name)
+    )
+
+
+def _fits(name: str) -> Column:
+    """Whether a text lies in the band ``name``; null without one."""
+    squares = F.lit(0.0)
+    for measure, least in LEAST_SPREAD.items():
+        band = F.col(f"{name}.{measure}")
+        spread = F.greatest(band[2] - band[0], F.lit(least) * (1 if measure == "byte_share" else band[1]))
+        below, above = band[0] - F.col(measure), F.col(measure) - band[2]
+        if measure == "byte_share":
+            below = F.lit(0.0)  # few byte tokens are no fault
+        if measure == "entropy":  # twice the tokens can have one more bit
+            longer = F.col("size_class") - F.col(f"{name}.size_class")
+            below, above = below + F.least(longer, F.lit(0)), above - F.greatest(longer, F.lit(0))
+        squares = squares + F.pow(F.greatest(below, above, F.lit(0.0)) / spread, F.lit(2.0))
+    return F.when(F.col(name).isNotNull(), squares <= REACH**2)
+
+
 def judge_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Apply the rules to every row of ``docs`` (doc_id, text, lang).
 
     Returns doc_id, the counts n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, base_failed
     (fewer than ten words, or more than a fifth of them in repeated five-word windows), kept, and
     the measures behind it. A null text counts as an empty one and fails; rows with a null language
-    form a group of their own. Other columns are not read.
+    form a group of their own. A text with few others of its language and length is rejected only if it fits
+    neither the nearest length of its language nor texts of its length in all languages. Other columns are not read.
     """
     measured = stored(measure_texts(docs, model_path), "text-measures").withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     ).withColumn("size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
-    group = ["lang", "size_class"]
-    quartiles = measured.where(~F.col("base_failed")).groupBy(*group).agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in LEAST_SPREAD]
-    )
-    bands = quartiles.toDF("band_lang", "band_size", *[f"{m}_band" for m in LEAST_SPREAD])
-    squares = F.lit(0.0)
-    for measure, least in LEAST_SPREAD.items():
-        band = F.col(f"{measure}_band")
-        spread = F.greatest(band[2] - band[0], F.lit(least) * (1 if measure == "byte_share" else band[1]))
-        # Few byte tokens are no fault.
-        below = F.lit(0.0) if measure == "byte_share" else band[0] - F.col(measure)
-        squares = squares + F.pow(F.greatest(below, F.col(measure) - band[2], F.lit(0.0)) / spread, F.lit(2.0))
-    inside = squares <= REACH**2
+    bands = _bands(measured, "own", "lang").join(_bands(measured, "any"), "size_class").withColumnsRenamed({"lang": "band_lang", "size_class": "band_size"})
+    inside = F.when(F.col("own.size_class") == F.col("size_class"), _fits("own")).otherwise(F.coalesce(_fits("own"), F.lit(False)) | _fits("any"))
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("size_class") == F.col("band_size")), "left").select(
         "doc_id", *_COUNTS[:5], "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "n_tokens", *LEAST_SPREAD,
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -69,6 +70,15 @@ def test_garbled_texts_are_rejected_and_clean_ones_kept(spark, medium_dir):
     assert sum(kept[0]) < 0.5 * len(kept[0]) and sum(kept[1]) > 0.97 * len(kept[1])
 
 
+def test_a_garbled_text_alone_in_its_group_is_rejected(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(4)
+    # Made-up texts of random signs, one in a language without other texts and one longer than all others.
+    garbled = [" ".join("".join(rng.choices("xqzj7$%&#~^", k=8)) for _ in range(n)) for n in (300, 30_000)]
+    found = judge_texts(docs.union(spark.createDataFrame([(-1, garbled[0], "xx"), (-2, garbled[1], "en")], docs.schema)), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert [(r.base_failed, r.kept) for r in found.where("doc_id < 0").collect()] == [(False, False)] * 2
+
+
 def test_licence_notices(spark):
     texts = {
         1: "Some prose about rivers.\nReleased under the MIT License.\nMore prose.", 2: "He renewed his driving licence. It was cheap.", 3: None, 4: "",
