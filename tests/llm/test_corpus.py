@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
-from ledgerline.llm.benchmark_leaks import benchmark_leaks
+from ledgerline.llm.benchmark_leaks import FEATURE_BITS, benchmark_leaks, latent_vectors
 
 
 def test_whole_items_are_found_and_others_are_not(spark, medium_dir):
@@ -35,6 +37,12 @@ def test_reworded_items_are_found(spark, medium_dir):
     assert len({(d, i) for d, _, i in placed} & pairs) >= 0.98 * len(placed)
 
 
+def test_words_outside_the_sample_have_vectors(spark):
+    docs = spark.createDataFrame([(1, "nine patient otters cross a frozen harbour")], "doc_id long, text string")
+    vectors = latent_vectors(docs, np.full(1 << FEATURE_BITS, 2, np.float32), 1)
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 2, atol=1e-3)
+
+
 def test_odd_rows(spark):
     # Made-up passages: an item in a text, one in another order of words, and texts without words.
     item = "the quick amber lantern follows nine patient otters across a frozen harbour"
