@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import benchmark_leaks, byte_bpe, fertility, licences, quality_model, token_store, url_rules
+from ledgerline.llm import benchmark_leaks, byte_bpe, fertility, filter_audit, jaccard_groups, licences, quality_model, target_resampling, token_store, url_rules
 from ledgerline.llm import near_duplicates as copies
 from ledgerline.llm import toxicity as toxicity_model
 from ledgerline.session import storage_root
@@ -82,3 +82,18 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents that hold benchmark items, and which."""
     return benchmark_leaks.benchmark_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarter of all longer documents drawn for their likeness to the benchmark texts, ranked."""
+    return target_resampling.resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def nearly_equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of nearly equal texts that each document belongs to."""
+    return jaccard_groups.jaccard_groups(table(spark, source_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each text filter removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))

@@ -109,19 +109,19 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(data, bounds, start, end, np.searchsorted(start, bounds))
 
 
-def shingles(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of five words of each text, repeats included, and their bounds per text.
+def shingles(words: Words, hashes: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``size`` words (at most five) of each text, repeats included, and their bounds per text.
 
-    A text with one to four words has one shingle, its whole sequence; one without words has none.
+    A text with fewer words has one shingle, its whole sequence; one without words has none.
     """
     counts = words.counts
-    sizes = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    sizes = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     at = np.repeat(words.first[:-1] - bounds[:-1], sizes) + np.arange(bounds[-1])
-    room = np.repeat(np.minimum(counts, SHINGLE_WORDS), sizes)
-    padded = np.concatenate([hashes, np.zeros(SHINGLE_WORDS, np.uint64)])
+    room = np.repeat(np.minimum(counts, size), sizes)
+    padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
     total = room.astype(np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(size):
         total += np.where(k < room, padded[at + k], np.uint64(0)) * _FACTORS[k]
     return mix(total), bounds
 

@@ -10,13 +10,13 @@ import pytest
 from ledgerline.llm.near_duplicates import near_duplicates
 
 
-def shingle_set(text):
+def shingle_set(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def groups_by_hand(texts, percent):
-    sets, parent = {k: shingle_set(t) for k, t in texts.items()}, {k: k for k in texts}
+def groups_by_hand(texts, percent, size=5):
+    sets, parent = {k: shingle_set(t, size) for k, t in texts.items()}, {k: k for k in texts}
 
     def root(x):
         while parent[x] != x:
