@@ -2,8 +2,8 @@
 
 1. Texts with the same set are one class. Each class posts its rarest n-grams: as many as may be missing from a partner,
    and one more. Two sets similar enough then share a posted n-gram, however the rest is spread. A class whose posted
-   n-grams are all its own has no partner and is done. To save work, only a quarter of all n-grams (by their hash) is
-   counted and posted; the few sets with too few of those post from all of their n-grams as well.
+   n-grams are all its own has no partner and is done. To save work, only a part of all n-grams (by their hash) is counted
+   and posted, somewhat more than may be missing; sets with too few of those post from all of their n-grams as well.
 2. The remaining classes are partitioned into groups of bounded size with a common n-gram. Inside a group, all sets are
    compared. The union of its n-grams is stored beside it.
 3. A set that shares a posted n-gram with a group is first held against the union: what the union lacks, no member has.
@@ -31,8 +31,7 @@ WORDS = 3
 GROUP_SETS = 256
 GROUP_SHINGLES = 200_000
 ASKS = 1_024  # sets that one task holds against a group
-
-_POSTED_BELOW = np.uint64(1 << 62)  # a quarter of all hashes
+POSTED = 1.45  # posted part of all n-grams, as a multiple of the part that may be missing from a partner
 _ONE = np.uint64(1)
 
 
@@ -55,12 +54,14 @@ def _least_common(size, percent: int):
 
 
 def _profiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    posted_below = np.uint64(min(2**64 - 1, int(POSTED * (100 - percent) / 100 * 2**64)))
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, posted, keys = [], [], [], []
             for values in _shingle_sets(batch.column(1)):
-                some = values[: np.searchsorted(values, _POSTED_BELOW)]
-                # The last bit tells n-grams of the quarter from those of sets that post from all.
+                some = values[: np.searchsorted(values, posted_below)]
+                # The last bit tells n-grams of that part from those of sets that post from all.
                 parts = [some & ~_ONE]
                 if len(some) <= len(values) - _least_common(len(values), percent):
                     parts.append(values | _ONE)
@@ -109,9 +110,9 @@ class _Members:
         return np.flatnonzero(100 * common >= self.percent * (self.sizes + len(asked) - common))
 
 
-def _connected_inside(percent: int) -> Callable[[pa.Table], pa.Table]:
-    def connect(group: pa.Table) -> pa.Table:
-        """The smallest id that each member of a group reaches inside it."""
+def _summary(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def summarise(group: pa.Table) -> pa.Table:
+        """The union of a group's sets, and for each member the smallest id that it reaches inside the group."""
         ids, sets = group.column("id").to_numpy(), _arrays(group.column("shingles"))
         members, labels, open_ = _Members(sets, percent), ids.copy(), np.ones(len(ids), bool)
         for start in np.argsort(ids):
@@ -122,21 +123,22 @@ def _connected_inside(percent: int) -> Callable[[pa.Table], pa.Table]:
                 near = near[open_[near]]
                 open_[near], labels[near] = False, ids[start]
                 front.extend(near)
-        return pa.table({"id": ids, "label": labels})
+        return pa.table({
+            "group": group.column("group")[:1], "n_least": members.sizes.min(keepdims=True),
+            "shingles": pa.array([np.unique(members.values).tobytes()], pa.binary()),
+            "ids": pa.array([ids]), "labels": pa.array([labels]),
+        })
 
-    return connect
+    return summarise
 
 
-def _unite(group: pa.Table) -> pa.Table:
-    sizes = group.column("n").to_numpy()
-    union = np.unique(np.concatenate(_arrays(group.column("shingles"))))
-    return pa.table({"group": group.column("group")[:1], "n_least": sizes.min(keepdims=True), "shingles": pa.array([union.tobytes()], pa.binary())})
+def _ask(asks: DataFrame, sets: DataFrame, held: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], result: str) -> DataFrame:
+    """Bring the sets that ask a group together with what is held for it, at most about ``ASKS`` at once.
 
-
-def _ask(asks: DataFrame, held: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], result: str) -> DataFrame:
-    """Bring the sets that ask a group together with what is held for it, at most about ``ASKS`` at once."""
+    ``asks`` (id, group) is a stored table: where it is small, Spark broadcasts it and leaves all other sets in place.
+    """
     blocks = asks.groupBy("group").agg(F.ceil(F.count("*") / ASKS).cast("int").alias("blocks"))
-    dealt = asks.join(blocks, "group").select("group", "id", "shingles", F.pmod("id", "blocks").cast("int").alias("block"))
+    dealt = sets.join(asks.join(blocks, "group"), "id").select("group", "id", "shingles", F.pmod("id", "blocks").cast("int").alias("block"))
     dealt = dealt.toDF(*dealt.columns)  # columns of its own: both sides come from the same table
     spread = held.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     return dealt.groupBy("group", "block").cogroup(spread.groupBy("group", "block")).applyInArrow(compare, result)
@@ -161,8 +163,8 @@ def _links(pairs: DataFrame, members: DataFrame, unions: DataFrame, percent: int
         return pa.table({"src": np.repeat(asks.column("id").to_numpy(), [len(n) for n in near]), "dst": found})
 
     sets = members.select("id", "shingles")
-    qualified = stored(_ask(pairs.join(sets, "id"), unions, bound, "id long, group long"), "qualified")
-    return _ask(qualified.join(sets, "id"), members.select("group", "id", "shingles"), look, "src long, dst long")
+    qualified = stored(_ask(stored(pairs, "asks"), sets, unions, bound, "id long, group long"), "qualified")
+    return _ask(qualified, sets, members.select("group", "id", "shingles"), look, "src long, dst long")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -184,19 +186,18 @@ def jaccard_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(docs.mapInArrow(_profiles(percent), "doc_id long, id long, n long, n_posted long, keys array<long>"), "profiles")
-    classes = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("id").agg(
-        F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n", "n_posted", "keys")]
-    )
+    filled = profiles.where("n > 0 AND doc_id IS NOT NULL")
+    classes = filled.groupBy("id").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("n_posted").alias("n_posted"))
 
-    posts = classes.select("id", "n", "n_posted", F.explode("keys").alias("key"))
+    # One row of each class; a single aggregate, so that both uses share one shuffle.
+    posts = filled.groupBy("id").agg(F.min(F.struct("doc_id", "keys")).alias("row")).select("id", F.explode("row.keys").alias("key"))
     shared = posts.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
-    from_all = F.col("key").bitwiseAND(F.lit(1)) == 1
     rarest = F.sort_array(F.collect_list(F.struct("found", "key")))  # at most the n-grams of one text
-    may_miss = F.expr(f"n - ({percent} * n + 99) DIV 100")
+    from_all = F.col("key").bitwiseAND(F.lit(1)) == 1
     own = F.when(F.col("from_all"), F.col("n")).otherwise(F.col("n_posted")) - F.size("shared")
     lists = stored(
-        posts.join(shared, "key").groupBy("id", "n", "n_posted", from_all.alias("from_all")).agg(rarest.alias("shared"))
-        .withColumn("room", (may_miss + 1 - own).cast("int")).where("room > 0")
+        posts.join(shared, "key").groupBy("id", from_all.alias("from_all")).agg(rarest.alias("shared"))
+        .join(classes, "id").withColumn("room", (F.expr(f"n - ({percent} * n + 99) DIV 100") + 1 - own).cast("int")).where("room > 0")
         .select("id", "n", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("post")).select("id", "n", "post.key"),
         "lists",
     )
@@ -204,11 +205,13 @@ def jaccard_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
     homes = lists.groupBy("id", "n").agg(F.min("key").alias("home"))
     crowds = homes.groupBy("home").agg(F.ceil(F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_SETS)).alias("parts"))
     places = homes.join(crowds, "home").select("id", "n", F.xxhash64("home", F.pmod("id", "parts")).alias("group"))
-    reps = classes.select("id", F.col("rep").alias("doc_id")).join(places, "id", "left_semi").select("doc_id").distinct()
+    # Stored, so that Spark knows its size: only many of them are worth a shuffle of the texts.
+    reps = stored(classes.select("id", F.col("rep").alias("doc_id")).join(places, "id", "left_semi").select("doc_id").distinct(), "partners")
     sets = docs.join(reps, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary").groupBy("id").agg(F.first("shingles").alias("shingles"))
     members = stored(places.join(sets, "id").select("group", "id", "n", "shingles"), "members")
-    unions = stored(members.groupBy("group").applyInArrow(_unite, "group long, n_least long, shingles binary"), "unions")
-    labels = stored(members.groupBy("group").applyInArrow(_connected_inside(percent), "id long, label long"), "inside")
+    groups = stored(members.groupBy("group").applyInArrow(_summary(percent), "group long, n_least long, shingles binary, ids array<long>, labels array<long>"), "groups")
+    unions = groups.select("group", "n_least", "shingles")
+    labels = groups.select(F.explode(F.arrays_zip("ids", "labels")).alias("member")).select(F.col("member.ids").alias("id"), F.col("member.labels").alias("label"))
 
     placed = lists.join(members.select("id", "group"), "id")
     crowded = placed.groupBy("key", "group").agg(F.count("*").alias("found"))
