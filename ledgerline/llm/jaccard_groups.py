@@ -2,8 +2,9 @@
 
 1. Texts with the same set are one class. Each class posts its rarest n-grams: as many as may be missing from a partner,
    and one more. Two sets similar enough then share a posted n-gram, however the rest is spread. A class whose posted
-   n-grams are all its own has no partner and is done. To save work, only a part of all n-grams (by their hash) is counted
-   and posted, somewhat more than may be missing; sets with too few of those post from all of their n-grams as well.
+   n-grams are all its own has no partner and is done. This is first done with a part of all n-grams (by their hash), which
+   is cheap and leaves few classes; sets with too few of those post from all of their n-grams as well. Then it is done with
+   all n-grams of the classes left.
 2. The remaining classes are partitioned into groups of bounded size with a common n-gram. Inside a group, all sets are
    compared. The union of its n-grams is stored beside it.
 3. A set that shares a posted n-gram with a group is first held against the union: what the union lacks, no member has.
@@ -31,7 +32,7 @@ WORDS = 3
 GROUP_SETS = 256
 GROUP_SHINGLES = 200_000
 ASKS = 1_024  # sets that one task holds against a group
-POSTED = 1.45  # posted part of all n-grams, as a multiple of the part that may be missing from a partner
+POSTED = 2.5  # part of all n-grams posted at first, as a multiple of the part that may be missing from a partner
 _ONE = np.uint64(1)
 
 
@@ -81,15 +82,12 @@ def _profiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sets = [], []
-        for values in _shingle_sets(batch.column(1)):
-            ids.append(_set_id(values))
-            sets.append(values.tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], names=["id", "shingles"])
+        for values in _shingle_sets(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array([_set_id(values)]), pa.array([values.view(np.int64)], pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
 def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+    return [x.values.to_numpy().view(np.uint64) for x in column]
 
 
 class _Members:
@@ -125,36 +123,24 @@ def _summary(percent: int) -> Callable[[pa.Table], pa.Table]:
                 front.extend(near)
         return pa.table({
             "group": group.column("group")[:1], "n_least": members.sizes.min(keepdims=True),
-            "shingles": pa.array([np.unique(members.values).tobytes()], pa.binary()),
+            "union": pa.array([np.unique(members.values).view(np.int64)]),
             "ids": pa.array([ids]), "labels": pa.array([labels]),
         })
 
     return summarise
 
 
-def _ask(asks: DataFrame, sets: DataFrame, held: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], result: str) -> DataFrame:
-    """Bring the sets that ask a group together with what is held for it, at most about ``ASKS`` at once.
-
-    ``asks`` (id, group) is a stored table: where it is small, Spark broadcasts it and leaves all other sets in place.
-    """
-    blocks = asks.groupBy("group").agg(F.ceil(F.count("*") / ASKS).cast("int").alias("blocks"))
-    dealt = sets.join(asks.join(blocks, "group"), "id").select("group", "id", "shingles", F.pmod("id", "blocks").cast("int").alias("block"))
-    dealt = dealt.toDF(*dealt.columns)  # columns of its own: both sides come from the same table
-    spread = held.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    return dealt.groupBy("group", "block").cogroup(spread.groupBy("group", "block")).applyInArrow(compare, result)
-
-
-def _links(pairs: DataFrame, members: DataFrame, unions: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between the sets of ``pairs`` (id, group) and members of those groups."""
+def _links(asks: DataFrame, members: DataFrame, unions: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between the sets of ``asks`` (id, group) and members of those groups."""
 
     def bound(asks: pa.Table, unions: pa.Table) -> pa.Table:
-        union, least = _arrays(unions.column("shingles"))[0], unions.column("n_least")[0].as_py()
+        union, least = _arrays(unions.column("union"))[0], unions.column("n_least")[0].as_py()
         fits = []
         for asked in _arrays(asks.column("shingles")):
             at = np.searchsorted(union, asked)
             held = int((union[np.minimum(at, len(union) - 1)] == asked).sum())
             fits.append(held >= _least_common(max(len(asked), least), percent))
-        return asks.select(["id", "group"]).filter(pa.array(fits, pa.bool_()))
+        return asks.filter(pa.array(fits, pa.bool_()))
 
     def look(asks: pa.Table, members: pa.Table) -> pa.Table:
         inside, ids = _Members(_arrays(members.column("shingles")), percent), members.column("id").to_numpy()
@@ -162,9 +148,19 @@ def _links(pairs: DataFrame, members: DataFrame, unions: DataFrame, percent: int
         found = ids[np.concatenate(near)] if near else np.empty(0, np.int64)
         return pa.table({"src": np.repeat(asks.column("id").to_numpy(), [len(n) for n in near]), "dst": found})
 
-    sets = members.select("id", "shingles")
-    qualified = stored(_ask(stored(pairs, "asks"), sets, unions, bound, "id long, group long"), "qualified")
-    return _ask(qualified, sets, members.select("group", "id", "shingles"), look, "src long, dst long")
+    # At most about ``ASKS`` sets ask a group in one task.
+    asks = stored(asks, "asks")
+    blocks = asks.groupBy("group").agg(F.ceil(F.count("*") / ASKS).cast("int").alias("blocks"))
+    dealt = asks.join(blocks, "group").join(members.select("id", "shingles"), "id").select(
+        "group", F.pmod("id", "blocks").cast("int").alias("block"), "id", "shingles"
+    )
+
+    def spread(held: DataFrame) -> DataFrame:
+        return held.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).groupBy("group", "block")
+
+    qualified = stored(dealt.groupBy("group", "block").cogroup(spread(unions)).applyInArrow(bound, dealt.schema), "qualified")
+    opened = members.join(qualified.select("group").distinct(), "group", "left_semi")
+    return qualified.groupBy("group", "block").cogroup(spread(opened)).applyInArrow(look, "src long, dst long")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -175,6 +171,27 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stored(labels.join(merged.toDF("label", "component"), "label", "left").select("id", F.coalesce("component", "label").alias("label")), "labels")
 
 
+def _rare_posts(posts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The rarest n-grams (id, n, key, tight) of each set, without those that no other set has.
+
+    ``posts`` has id and key, ``sizes`` has id, n and n_posted, the number of its keys with a last bit of 0; those with
+    1 are a choice of their own, from all n-grams. Of two similar sets, the smaller one finds the other by its ``tight``
+    posts already: it may lack less than the larger one.
+    """
+    # Copies of a set post the same keys; the least and greatest id tell whether another set has the key.
+    shared = posts.groupBy("key").agg(F.count("*").alias("found"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "found")
+    rarest = F.sort_array(F.collect_set(F.struct("found", "key")))  # at most the n-grams of one text
+    from_all = F.col("key").bitwiseAND(F.lit(1)) == 1
+    own = F.when(F.col("from_all"), F.col("n")).otherwise(F.col("n_posted")) - F.size("shared")
+    return (
+        posts.join(shared, "key").groupBy("id", from_all.alias("from_all")).agg(rarest.alias("shared")).join(sizes, "id")
+        .withColumn("room", (F.expr(f"n - ({percent} * n + 99) DIV 100") + 1 - own).cast("int"))
+        .withColumn("tight", F.expr(f"n - (2 * {percent} * n + {99 + percent}) DIV {100 + percent}") + 1 - own).where("room > 0")
+        .select("id", "n", "tight", F.posexplode(F.slice("shared", F.lit(1), F.col("room"))).alias("place", "post"))
+        .select("id", "n", "post.key", (F.col("place") < F.col("tight")).alias("tight"))
+    )
+
+
 def jaccard_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -189,28 +206,20 @@ def jaccard_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
     filled = profiles.where("n > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("id").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("n_posted").alias("n_posted"))
 
-    # One row of each class; a single aggregate, so that both uses share one shuffle.
-    posts = filled.groupBy("id").agg(F.min(F.struct("doc_id", "keys")).alias("row")).select("id", F.explode("row.keys").alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
-    rarest = F.sort_array(F.collect_list(F.struct("found", "key")))  # at most the n-grams of one text
-    from_all = F.col("key").bitwiseAND(F.lit(1)) == 1
-    own = F.when(F.col("from_all"), F.col("n")).otherwise(F.col("n_posted")) - F.size("shared")
-    lists = stored(
-        posts.join(shared, "key").groupBy("id", from_all.alias("from_all")).agg(rarest.alias("shared"))
-        .join(classes, "id").withColumn("room", (F.expr(f"n - ({percent} * n + 99) DIV 100") + 1 - own).cast("int")).where("room > 0")
-        .select("id", "n", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("post")).select("id", "n", "post.key"),
-        "lists",
-    )
+    likely = _rare_posts(filled.select("id", F.explode("keys").alias("key")), classes, percent).select("id").distinct()
+    # Stored, so that Spark knows its size: only many of them are worth a shuffle of the texts.
+    reps = stored(classes.join(likely, "id", "left_semi").select(F.col("rep").alias("doc_id")).distinct(), "likely")
+    texts = docs.join(reps, "doc_id", "left_semi").select("text")
+    sets = stored(texts.mapInArrow(_sets, "id long, shingles array<long>").groupBy("id").agg(F.first("shingles").alias("shingles")), "sets")
+    every = sets.select("id", F.explode("shingles").alias("key")).withColumn("key", F.col("key").bitwiseAND(F.lit(-2)))
+    lists = stored(_rare_posts(every, sets.select("id", F.size("shingles").cast("long").alias("n")).withColumn("n_posted", F.col("n")), percent), "lists")
 
     homes = lists.groupBy("id", "n").agg(F.min("key").alias("home"))
     crowds = homes.groupBy("home").agg(F.ceil(F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_SETS)).alias("parts"))
     places = homes.join(crowds, "home").select("id", "n", F.xxhash64("home", F.pmod("id", "parts")).alias("group"))
-    # Stored, so that Spark knows its size: only many of them are worth a shuffle of the texts.
-    reps = stored(classes.select("id", F.col("rep").alias("doc_id")).join(places, "id", "left_semi").select("doc_id").distinct(), "partners")
-    sets = docs.join(reps, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary").groupBy("id").agg(F.first("shingles").alias("shingles"))
     members = stored(places.join(sets, "id").select("group", "id", "n", "shingles"), "members")
-    groups = stored(members.groupBy("group").applyInArrow(_summary(percent), "group long, n_least long, shingles binary, ids array<long>, labels array<long>"), "groups")
-    unions = groups.select("group", "n_least", "shingles")
+    groups = stored(members.groupBy("group").applyInArrow(_summary(percent), "group long, n_least long, union array<long>, ids array<long>, labels array<long>"), "groups")
+    unions = groups.select("group", "n_least", "union")
     labels = groups.select(F.explode(F.arrays_zip("ids", "labels")).alias("member")).select(F.col("member.ids").alias("id"), F.col("member.labels").alias("label"))
 
     placed = lists.join(members.select("id", "group"), "id")
@@ -225,12 +234,12 @@ def jaccard_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
         F.max_by("label", F.struct("found", "label")).alias("largest"), F.count("*").alias("labels")
     )
     hosts = placed.groupBy("key", "group").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("n_least"), F.max("n").alias("n_most")
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("n_least"), F.max("n").alias("n_most"), F.max("tight").alias("host_tight")
     ).withColumnRenamed("group", "host")
-    apart = placed.join(largest.where("labels > 1"), "key").where("label != largest").select("key", "id", "n", "group", "label")
+    apart = placed.join(largest.where("labels > 1"), "key").where("label != largest").select("key", "id", "n", "group", "label", "tight")
     pairs = (
         apart.join(hosts, "key").where("host != group AND NOT (low = label AND high = label)")
-        .where(f"100 * n >= {percent} * n_least AND 100 * n_most >= {percent} * n")
+        .where(f"(tight OR host_tight) AND 100 * n >= {percent} * n_least AND 100 * n_most >= {percent} * n")
         .select("id", F.col("host").alias("group")).distinct()
     )
     labels = _merge(labels, _links(pairs, members, unions, percent))
