@@ -2,8 +2,9 @@
 
 ``source_dir`` holds the six raw exports as Parquet (``<name>.parquet``).  Each job reads
 what it needs, runs the library functions and returns a DataFrame.  Jobs that store
-tables write them under a fresh folder of the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), so reruns never collide and every executor can read them.
+tables write them under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
+where every executor can read them. The stored sales tables keep their place between runs,
+in a folder per export or in ``root``; other tables get a fresh folder in each run.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from ledgerline.functions.tax import register_calculate_tax
 from ledgerline.ml import company_segments as _company_segments
 from ledgerline.ml import decline_risk_model as _decline_risk_model
 from ledgerline.operators import gold, quality, silver
-from ledgerline.plans import analytics, daily, graph, pipeline, refresh, reports, sampling, upsert
-from ledgerline.session import configure_session, storage_root
+from ledgerline.plans import analytics, daily, graph, pipeline, reports, sampling, upsert
+from ledgerline.plans.stored_sales import DAILY, FACT, SalesStore
+from ledgerline.session import configure_session, storage_root, warehouse_root
 from ledgerline.sources.raw import RAW_TABLES, read_raw
-from ledgerline.sources.storage import create_layers, export_csv, replace_table, table_path
+from ledgerline.sources.storage import create_layers, export_csv, folder_state, replace_table, table_path
 
 
 # ---------------------------------------------------------------- inputs
@@ -118,10 +120,30 @@ def redate_transactions(spark: SparkSession, source_dir: str, as_of: str | None
 
 # ---------------------------------------------------------------- gold layout
 
-def build_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = table_path(_root(spark), "gold", "fact_transactions")
-    gold.build_fact_transactions(_tx(spark, source_dir), path)
-    return gold.read_fact(spark, path)
+def _sales_store(spark: SparkSession, source_dir: str, root: str | None = None) -> SalesStore:
+    """The stored fact table of this export; it is built where it is missing or the export has changed."""
+    configure_session(spark)
+    source, size = folder_state(spark, f"{source_dir.rstrip('/')}/transactions_raw.parquet")
+    store = SalesStore(spark, root or warehouse_root(spark, source_dir))
+    if not store.holds(source):
+        store.build_fact(_tx(spark, source_dir), source, size)
+    return store
+
+
+def _stored_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The stored daily aggregate of this export, brought up to date where needed."""
+    store = _sales_store(spark, source_dir, root)
+    store.build_daily()
+    return store.read(DAILY)
+
+
+def build_fact_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Build gold.fact_transactions anew from the export, replacing the table of that name."""
+    configure_session(spark)
+    source, size = folder_state(spark, f"{source_dir.rstrip('/')}/transactions_raw.parquet")
+    store = SalesStore(spark, root or warehouse_root(spark, source_dir))
+    store.build_fact(_tx(spark, source_dir), source, size)
+    return store.named(FACT)
 
 
 def _flat_table(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -154,45 +176,46 @@ def tax_included_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def append_fact_transactions(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> DataFrame:
-    """Build the fact table from the rows ingested before ``cutoff``, then append the rest
-    as a late batch (twice, to show the append is idempotent)."""
+def _with_late_batch(spark: SparkSession, source_dir: str, cutoff: str | None, root: str | None) -> SalesStore:
+    """The sales tables built from the rows ingested before ``cutoff``, with the others applied as one batch.
+
+    What is stored already is not done again, so a run that stopped can be repeated. ``cutoff`` defaults to a
+    time after which about a tenth of the rows arrived.
+    """
     raw = _raw(spark, source_dir, "transactions_raw")
     cutoff = cutoff or _late_cutoff(raw)
     cut = F.lit(cutoff).cast("timestamp")
-    root = _root(spark)
-    path = table_path(root, "gold", "fact_transactions")
-    gold.build_fact_transactions(silver.clean_transactions(raw.where(F.col("ingested_at") < cut)), path)
-    batch = silver.clean_transactions(raw.where(F.col("ingested_at") >= cut))
-    for _ in range(2):
-        refresh.append_fact_transactions(spark, path, batch, f"late-{cutoff}", root)
-    return gold.read_fact(spark, path)
+    source, size = folder_state(spark, f"{source_dir.rstrip('/')}/transactions_raw.parquet")
+    store = SalesStore(spark, root or warehouse_root(spark, f"{source_dir} in batches"))
+    if not store.holds(f"{source} before {cutoff}"):
+        store.build_fact(silver.clean_transactions(raw.where(F.col("ingested_at") < cut)), f"{source} before {cutoff}", size)
+    store.build_daily()
+    store.apply_batch(silver.clean_transactions(raw.where(F.col("ingested_at") >= cut)), f"from {cutoff}")
+    return store
 
 
-def materialize_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = _root(spark)
-    fact_path = table_path(root, "gold", "fact_transactions")
-    mv_path = table_path(root, "gold", "mv_daily_sales")
-    gold.build_fact_transactions(_tx(spark, source_dir), fact_path)
-    refresh.materialize_daily_sales(gold.read_fact(spark, fact_path), mv_path)
-    return refresh.read_daily_sales(spark, mv_path)
+def append_fact_transactions(spark: SparkSession, source_dir: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
+    """gold.fact_transactions after a late batch, which rewrites only the days it touches."""
+    return _with_late_batch(spark, source_dir, cutoff, root).named(FACT)
 
 
-def refresh_daily_sales(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> DataFrame:
-    """Store mv_daily_sales over the rows ingested before ``cutoff``, then refresh it for
-    the late batch: only the dates the batch touches are recomputed and rewritten."""
-    raw = _raw(spark, source_dir, "transactions_raw")
-    cutoff = cutoff or _late_cutoff(raw)
-    cut = F.lit(cutoff).cast("timestamp")
-    root = _root(spark)
-    fact_path = table_path(root, "gold", "fact_transactions")
-    mv_path = table_path(root, "gold", "mv_daily_sales")
-    gold.build_fact_transactions(silver.clean_transactions(raw.where(F.col("ingested_at") < cut)), fact_path)
-    refresh.materialize_daily_sales(gold.read_fact(spark, fact_path), mv_path)
-    batch = silver.clean_transactions(raw.where(F.col("ingested_at") >= cut))
-    refresh.append_fact_transactions(spark, fact_path, batch, f"late-{cutoff}", root)
-    refresh.refresh_daily_sales(spark, fact_path, mv_path, batch)
-    return refresh.read_daily_sales(spark, mv_path)
+def refresh_daily_sales(spark: SparkSession, source_dir: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
+    """gold.mv_daily_sales after a late batch, which recomputes only the days it touches."""
+    return _with_late_batch(spark, source_dir, cutoff, root).named(DAILY)
+
+
+def nightly_sales_update(spark: SparkSession, source_dir: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
+    """Take in the rows that arrived since ``cutoff``, then report all days from the stored daily table."""
+    store = _with_late_batch(spark, source_dir, cutoff, root)
+    store.named(FACT)
+    return daily.daily_sales_report(store.named(DAILY))
+
+
+def materialize_daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store gold.mv_daily_sales from the stored fact table, which is built first where it is missing."""
+    store = _sales_store(spark, source_dir, root)
+    store.build_daily()
+    return store.named(DAILY)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,27 +309,21 @@ def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_sales(_tx(spark, source_dir))
 
 
-def sales_on_day(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
-    """Today's row of the stored daily aggregate over the re-dated fact table."""
-    recent, root = _recent_table(spark, source_dir, as_of)
-    fact_path = table_path(root, "gold", "fact_transactions")
-    mv_path = table_path(root, "gold", "mv_daily_sales")
-    gold.build_fact_transactions(recent, fact_path)
-    refresh.materialize_daily_sales(gold.read_fact(spark, fact_path), mv_path)
-    day = None if as_of is None else as_of[:10]
-    return daily.sales_on_day(refresh.read_daily_sales(spark, mv_path), day)
+def sales_on_day(spark: SparkSession, source_dir: str, day: str | None = None, root: str | None = None) -> DataFrame:
+    """The stored total of one day, by default today; no row where the table lacks the day."""
+    return daily.sales_on_day(_stored_daily(spark, source_dir, root), day)
 
 
-def daily_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily.daily_sales_trend(daily.daily_sales(_tx(spark, source_dir)))
+def daily_sales_trend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return daily.daily_sales_trend(_stored_daily(spark, source_dir, root))
 
 
-def year_to_date_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily.year_to_date_sales(daily.daily_sales(_tx(spark, source_dir)))
+def year_to_date_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return daily.year_to_date_sales(_stored_daily(spark, source_dir, root))
 
 
-def rolling_7_day_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily.rolling_7_day_sales(daily.daily_sales(_tx(spark, source_dir)))
+def rolling_7_day_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return daily.rolling_7_day_sales(_stored_daily(spark, source_dir, root))
 
 
 def vip_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from ledgerline.operators.silver import CLEAN_TRANSACTION_COLUMNS
 from ledgerline.sources.storage import write_day_partitioned
 
 FACT_COLUMNS = CLEAN_TRANSACTION_COLUMNS + ("transaction_date",)
-# Hidden column naming the load that wrote a fact row; it makes appends idempotent.
-LOAD_BATCH = "load_batch"
+FACT_SCHEMA = (
+    "transaction_id string, amount double, timestamp timestamp, lat double, longitude double, product_ids array<bigint>, "
+    "user_id bigint, card_id string, business_id string, declined bigint, transaction_date date"
+)
 
 
 def with_transaction_date(tx: DataFrame) -> DataFrame:
@@ -19,14 +21,11 @@ def with_transaction_date(tx: DataFrame) -> DataFrame:
     return tx.select(*CLEAN_TRANSACTION_COLUMNS, F.to_date("timestamp").alias("transaction_date"))
 
 
-def build_fact_transactions(
-    tx: DataFrame, path: str, batch: str = "initial", num_partitions: int | None = None
-) -> None:
+def build_fact_transactions(tx: DataFrame, path: str, num_partitions: int | None = None) -> None:
     """Store the fact table: one folder per ``transaction_date``, rows sorted by
     ``business_id`` inside each date, replacing any earlier table at ``path``."""
-    laid_out = with_transaction_date(tx).withColumn(LOAD_BATCH, F.lit(batch))
     write_day_partitioned(
-        laid_out, path, "transaction_date", "business_id", "transaction_id",
+        with_transaction_date(tx), path, "transaction_date", "business_id", "transaction_id",
         num_partitions=num_partitions,
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import as_money, round_money
 
+DAILY_SCHEMA = "date_of_sales date, total_sales double, num_transactions bigint"
+
 
 def accepted(declined: str = "declined") -> Column:
     """True for accepted payments; a NULL flag counts as not accepted."""
@@ -73,6 +75,15 @@ def year_to_date_sales(daily: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_report(daily: DataFrame) -> DataFrame:
+    """Every stored day with its change on the previous day and the year's running total."""
+    report = daily.select("date_of_sales", "total_sales", "num_transactions")
+    for more in (daily_sales_trend(daily).drop("today_sales"), year_to_date_sales(daily).drop("total_sales")):
+        more = more.withColumnRenamed("date_of_sales", "day")
+        report = report.join(more, F.col("date_of_sales").eqNullSafe(F.col("day"))).drop("day")
+    return report
+
+
 def rolling_7_day_sales(daily: DataFrame) -> DataFrame:
     """Accepted sales over the seven calendar days ending each listed day."""
     w = Window.orderBy(F.unix_date("date_of_sales")).rangeBetween(-6, 0)

@@ -1,12 +1,13 @@
 """The whole warehouse build: bronze, silver and gold from the six raw exports.
 
-Each relation is one Spark write that replaces its folder.  Spark's job commit writes
-``_SUCCESS`` last, so a build stopped part way leaves relations without the marker;
-``resume=True`` keeps the finished relations and rewrites the others whole.
+Each relation is one Spark write that replaces its folder.  A journal entry per finished
+relation names the build, so a build that stopped part way can be repeated under its id:
+its finished relations are kept, the others and those of older builds are written whole.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ from ledgerline.operators.silver import (
 )
 from ledgerline.plans.refresh import materialize_daily_sales
 from ledgerline.plans.reports import MARKETING_KPIS_VIEW_SQL, product_sales_ranking
-from ledgerline.sources.storage import create_layers, is_committed, table_path
+from ledgerline.sources.journal import Journal
+from ledgerline.sources.storage import create_layers, table_path
 
 TAX_FUNCTION = "gold.calculate_tax"
 
@@ -44,26 +46,29 @@ def build_warehouse(
     root: str,
     as_of: str | None = None,
     redate: bool = False,
-    resume: bool = False,
+    build_id: str | None = None,
     kpi_threshold: float = 260,
     stop_after: str | None = None,
 ) -> DataFrame:
     """Build every relation in order and return ``(table_name, row_count)`` per relation.
 
     ``sources`` maps each raw export name to its DataFrame.  ``as_of`` and the keyed
-    draw make the re-dated table repeatable.  With ``resume`` a relation whose last
-    write committed is kept, so a restart after a stop finishes with the tables a clean
-    run gives.  ``stop_after`` ends the build after the named relation (to exercise a
+    draw make the re-dated table repeatable.  A relation that an earlier run finished under
+    the same ``build_id`` is kept, so a restart after a stop gives the tables of a clean run;
+    without an id, everything is built.  ``stop_after`` ends the build after the named relation (to exercise a
     restart).
     """
     create_layers(spark, root)
     register_calculate_tax(spark, "gold")
     counts: list[tuple[str, int]] = []
+    journal, build_id = Journal(spark, root), build_id or uuid.uuid4().hex
+    finished = {e.folder for e in journal.entries if e.event == "relation" and e.subject == build_id}
 
     def step(layer: str, name: str, write: Callable[[str], None], partitioned: bool = False) -> DataFrame:
         path = table_path(root, layer, name)
-        if not (resume and is_committed(spark, path)):
+        if path not in finished:
             write(path)
+            journal.add("relation", build_id, path)
         stored = spark.read.parquet(path)
         _register(spark, layer, name, path, partitioned)
         counts.append((name, stored.count()))
@@ -102,16 +107,3 @@ def build_warehouse(
 
 class _Stopped(Exception):
     """Raised to end a build early after a named relation."""
-
-
-def relation_names(redate: bool = False) -> list[str]:
-    names = [
-        "transactions_raw_native", "products_clean", "transactions_clean", "users_combined",
-        "credit_cards_clean", "companies_clean",
-    ]
-    if redate:
-        names.append("transactions_recent")
-    return names + [
-        "fact_transactions", "mv_daily_sales", "product_sales_ranking", "dim_transactions_flat",
-        "v_marketing_kpis",
-    ]

@@ -1,105 +1,17 @@
-"""The stored daily aggregate and incremental maintenance of the fact table.
-
-``mv_daily_sales`` is a Parquet table partitioned by ``date_of_sales``; the fact table
-is partitioned by ``transaction_date``.  Late batches rewrite only the date folders they
-touch, through dynamic partition overwrite, and the touched dates reach the scans as a
-semi join, so dynamic partition pruning reads only those folders.
-"""
+"""The daily aggregate as a stored table, one folder per day."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerline.operators.gold import FACT_COLUMNS, LOAD_BATCH, with_transaction_date
 from ledgerline.plans.daily import daily_sales
-from ledgerline.sources.storage import remove_own_folder, write_day_partitioned
-
-
-def _write_tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from ledgerline.sources.storage import write_day_partitioned
 
 
 def materialize_daily_sales(fact: DataFrame, path: str) -> None:
-    """Store the daily accepted-sales aggregate once, one folder per day.
-
-    The aggregate has one row per day, so its size is bounded by the calendar, not by
-    the data.  The days are spread over a fixed number of writer tasks (an explicit
-    count, which adaptive execution does not merge into one task), so the one-file-per-
-    day write runs in parallel.
-    """
-    daily = daily_sales(fact)
-    (
-        daily.repartitionByRange(_write_tasks(daily), "date_of_sales")
-        .write.mode("overwrite")
-        .format("parquet")
-        .partitionBy("date_of_sales")
-        .save(path)
-    )
-
-
-def read_daily_sales(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("date_of_sales", "total_sales", "num_transactions")
-
-
-def _touched_dates(batch: DataFrame, date_col: str) -> DataFrame:
-    return batch.select(F.to_date("timestamp").alias(date_col)).distinct()
-
-
-def refresh_daily_sales(spark: SparkSession, fact_path: str, mv_path: str, batch: DataFrame) -> None:
-    """Recompute the stored rows of the dates ``batch`` touches from the fact table.
-
-    The fact table must already hold the batch (see :func:`append_fact_transactions`).
-    Only those dates are read (dynamic partition pruning through the semi join) and
-    only their folders are replaced; other dates keep their files.  Rerunning the same
-    refresh writes the same rows again.
-    """
-    touched = _touched_dates(batch, "transaction_date")
-    stored = spark.read.parquet(fact_path)
-    # NULL-safe: rows without a timestamp form the NULL date, which a batch can touch too.
-    fact = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_semi")
-    fresh = daily_sales(fact)
-    (
-        fresh.repartitionByRange(_write_tasks(fresh), "date_of_sales")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format("parquet")
-        .partitionBy("date_of_sales")
-        .save(mv_path)
-    )
-
-
-def append_fact_transactions(
-    spark: SparkSession, fact_path: str, batch: DataFrame, batch_id: str, scratch_root: str
-) -> None:
-    """Add a late batch of clean transactions to the day-partitioned fact table.
+    """Store the daily accepted-sales aggregate, replacing any earlier one at ``path``.
 
-    Every fact row carries the id of the load that wrote it.  For each date the batch
-    touches, the stored rows of other loads are kept and the batch's rows are added;
-    those dates are staged in a scratch folder (a table cannot be overwritten while it
-    is read) and then replace their folders by dynamic partition overwrite.  A repeated
-    append of the same batch id therefore replaces its own rows instead of doubling
-    them, and untouched dates keep their files.
+    It has one row per day, so its size is bounded by the calendar. The days are spread over a fixed number of
+    tasks, which adaptive execution does not merge into one, so that the many small files are written in parallel.
     """
-    new_rows = with_transaction_date(batch).withColumn(LOAD_BATCH, F.lit(batch_id))
-    touched = new_rows.select("transaction_date").distinct()
-    existing = spark.read.parquet(fact_path)
-    kept = existing.join(
-        touched, existing["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_semi"
-    ).where(
-        F.col(LOAD_BATCH) != F.lit(batch_id)
-    )
-    staged_rows = kept.select(*FACT_COLUMNS, LOAD_BATCH).unionByName(
-        new_rows.select(*FACT_COLUMNS, LOAD_BATCH)
-    )
-    staging = f"{scratch_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    staged_rows.write.mode("overwrite").parquet(staging)
-    try:
-        write_day_partitioned(
-            spark.read.parquet(staging), fact_path, "transaction_date", "business_id",
-            "transaction_id", mode="overwrite", dynamic=True,
-        )
-    finally:
-        remove_own_folder(spark, staging)
+    write_day_partitioned(daily_sales(fact), path, "date_of_sales")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -28,14 +29,9 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
 
-    ``spark.checkpoint.dir`` wins; otherwise the SparkContext's checkpoint folder, and
-    failing that the session's table warehouse (``spark.sql.warehouse.dir``), which a
-    cluster keeps on storage every executor can reach.
+    ``spark.checkpoint.dir`` wins; otherwise it is the SparkContext's checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        base = f"{warehouse.rstrip('/')}/_ledgerline" if warehouse else None
     if not base:
         raise ValueError("no shared folder: set spark.checkpoint.dir")
     return base
@@ -46,6 +42,11 @@ def storage_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/ledgerline-{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_root(spark: SparkSession, source: str) -> str:
+    """The folder of the stored tables that come from ``source``, the same in every run."""
+    return f"{shared_folder(spark).rstrip('/')}/ledgerline-warehouse/{sha256(source.encode()).hexdigest()[:12]}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Make the shared folder the SparkContext's checkpoint folder, so
     ``DataFrame.checkpoint()`` can cut long lineages, and return it."""

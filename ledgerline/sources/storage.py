@@ -21,8 +21,6 @@ def create_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = LAYE
     for layer in layers:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root.rstrip('/')}/{layer}'")
 
-
-
 def replace_table(
     df: DataFrame,
     spark: SparkSession,
@@ -50,6 +48,27 @@ def replace_table(
     return spark.read.parquet(path)
 
 
+def name_table(spark: SparkSession, layer: str, name: str, path: str, schema: str, partition: str) -> None:
+    """Let ``<layer>.<name>`` stand for the partitioned Parquet folder ``path``; its files stay as they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    spark.sql(f"CREATE TABLE {layer}.{name} ({schema}) USING parquet PARTITIONED BY ({partition}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(f"{layer}.{name}")
+
+
+BYTES_PER_TASK = 256 << 20
+
+
+def write_tasks(spark: SparkSession, size: int | str) -> int:
+    """How many tasks write a table of ``size`` bytes, or one as large as the folder ``size``.
+
+    At least as many as the session shuffles with, since small tables with many folders are slow to write too.
+    """
+    if isinstance(size, str):
+        fs, path = _fs(spark, size)
+        size = fs.getContentSummary(path).getLength()
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_PER_TASK))
+
+
 def write_day_partitioned(
     df: DataFrame,
     path: str,
@@ -111,6 +130,13 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A text that changes when the files under ``path`` are replaced, and their size in bytes."""
+    fs, hpath = _fs(spark, path)
+    size = int(fs.getContentSummary(hpath).getLength())
+    return f"{path} {size} {fs.getFileStatus(hpath).getModificationTime()}", size
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its job commit left ``_SUCCESS``.
 

@@ -39,13 +39,6 @@ def test_redate_is_repeatable_and_within_window(spark, small_dir):
     assert stats[0] >= 0 and stats[1] <= 50 and stats[2] == 0
 
 
-def test_sales_on_day_reads_stored_row(spark, small_dir):
-    row = jobs.sales_on_day(spark, small_dir, AS_OF).collect()
-    recent = jobs.redate_transactions(spark, small_dir, AS_OF)
-    want = daily.daily_sales(recent).where(F.col("date_of_sales") == F.lit(AS_OF[:10]).cast("date")).collect()
-    assert normalize(row) == normalize(want)
-
-
 def test_sample_takes_exact_share_of_each_group(spark):
     # Made-up rows: one group holds most rows, one group is NULL, one has a single row.
     rows = [("hot", i % 7) for i in range(2500)] + [(None, i) for i in range(150)] + [("one", 1)]

@@ -12,7 +12,7 @@ from ledgerline.sql import all_queries
 # Jobs that store many day-partitioned tables; they are compared on the larger tables
 # in the slow pass only.
 HEAVY = {"build_warehouse", "materialize_daily_sales", "refresh_daily_sales", "append_fact_transactions",
-         "build_fact_transactions"}
+         "build_fact_transactions", "nightly_sales_update"}
 SQL = {name: sql for name, sql in all_queries().items() if hasattr(jobs, name)}
 
 
