@@ -21,6 +21,11 @@ def as_money(col: Column | str) -> Column:
     return c.cast(MONEY_TYPE)
 
 
+def times(price: Column, units: Column) -> Column:
+    """``price`` for so many units, with all decimals: wider types would make Spark cut some of them."""
+    return price.cast("decimal(20,10)") * units.cast("decimal(17,0)")
+
+
 def round_money(col: Column) -> Column:
     """Round a decimal to cents, halves away from zero, and return a double."""
     return F.round(col, 2).cast("double")

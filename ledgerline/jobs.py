@@ -16,10 +16,10 @@ from ledgerline.functions.tax import register_calculate_tax
 from ledgerline.ml import company_segments as _company_segments
 from ledgerline.ml import decline_risk_model as _decline_risk_model
 from ledgerline.operators import gold, quality, silver
-from ledgerline.plans import analytics, daily, graph, pipeline, reports, sampling, upsert
+from ledgerline.plans import analytics, cube, daily, graph, pipeline, reports, sampling, upsert
 from ledgerline.plans.stored_sales import DAILY, FACT, SalesStore
 from ledgerline.session import configure_session, storage_root, warehouse_root
-from ledgerline.sources.raw import RAW_TABLES, read_raw
+from ledgerline.sources.raw import RAW_TABLES, read_raw, read_text
 from ledgerline.sources.storage import create_layers, export_csv, folder_state, replace_table, table_path
 
 
@@ -236,11 +236,8 @@ def export_product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     ranking = reports.product_sales_ranking(_products(spark, source_dir), _tx(spark, source_dir))
     path = f"{_root(spark)}/exports/product_sales_ranking"
     export_csv(ranking, path, [F.col("total_sold").desc(), F.col("product_id").asc()])
-    return (
-        spark.read.schema(ranking.schema)
-        .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
-        .csv(path)
-    )
+    written = read_text(spark, path, ranking.columns)
+    return written.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ranking.schema.fields])
 
 
 # ---------------------------------------------------------------- views and reports
@@ -463,6 +460,18 @@ def product_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_margin_ranking(_tx(spark, source_dir), _products(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store gold.sales_cube for the sales dashboard, replacing the earlier one."""
+    root = warehouse_root(spark, source_dir)
+    create_layers(spark, root)
+    rows = cube.sales_cube(_tx(spark, source_dir), _raw(spark, source_dir, "companies_raw"), _users(spark, source_dir))
+    return replace_table(rows, spark, root, "gold", "sales_cube")
+
+
+def user_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.user_rfm_scores(_tx(spark, source_dir))
+
+
 def weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.weekly_sales(_tx(spark, source_dir))
 

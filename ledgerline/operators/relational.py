@@ -45,13 +45,12 @@ def company_country(companies: DataFrame) -> DataFrame:
     )
 
 
-def tagged_union(parts: list[tuple[DataFrame, str]], column: str = "origin") -> DataFrame:
-    """Stack frames by position, each tagged with a constant in ``column``."""
-    out = None
-    for df, tag in parts:
-        tagged = df.withColumn(column, F.lit(tag))
-        out = tagged if out is None else out.union(tagged)
-    return out
+def user_origin(users: DataFrame) -> DataFrame:
+    """One row per user id: the user file that lists it, or BOTH.
+
+    Joining it never multiplies transactions, however often a user is listed.
+    """
+    return users.groupBy("user_id").agg(F.when(F.min("origin") != F.max("origin"), F.lit("BOTH")).otherwise(F.min("origin")).alias("origin"))
 
 
 def nth_in_group(df: DataFrame, keys: list[str], order: list[Column], n: int) -> DataFrame:

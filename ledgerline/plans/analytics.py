@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import as_money, money_avg, money_sum, round_money
+from ledgerline.functions.money import as_money, money_avg, money_sum, round_money, times
+from ledgerline.operators.ranks import rank_score
 from ledgerline.operators.relational import accepted, company_country, month_start, utc_date
-
+from ledgerline.plans.stored import stored
 
 
 def _accepted_sum(amount: str = "amount") -> Column:
@@ -121,6 +122,16 @@ def user_spend_summary(tx: DataFrame) -> DataFrame:
     )
 
 
+def user_rfm_scores(tx: DataFrame) -> DataFrame:
+    """Every buying user with scores from 1 to 5 for how recently, how often and how much they bought, against all others."""
+    buyers = stored(
+        user_spend_summary(tx).where("num_transactions > 0 AND last_purchase IS NOT NULL").select("user_id", "last_purchase", "num_transactions", "total_amount"),
+        "buyers",
+    )
+    scores = {"recency_score": "last_purchase", "frequency_score": "num_transactions", "monetary_score": "total_amount"}
+    return buyers.select("*", *[rank_score(buyers, value).alias(name) for name, value in scores.items()])
+
+
 def card_usage_summary(tx: DataFrame, cards: DataFrame) -> DataFrame:
     """Per card used in payments: smallest registered holder, payments, payers, accepted total."""
     usage = tx.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
@@ -134,13 +145,6 @@ def card_usage_summary(tx: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def accepted_units(tx: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per listed element of an accepted transaction that matches a product,
-    repeats kept, with that product's catalog columns."""
-    items = tx.where(F.col("declined") == 0).select(F.explode("product_ids").alias("product_id"))
-    return items.join(products, "product_id", "inner")
-
-
 def product_revenue_by_category(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Units and list-price revenue per category.
 
@@ -152,7 +156,7 @@ def product_revenue_by_category(tx: DataFrame, products: DataFrame) -> DataFrame
     joined = per_product.join(products.select("product_id", "price", "category"), "product_id")
     return joined.groupBy("category").agg(
         F.sum("units").alias("units"),
-        round_money(F.sum(as_money("price") * F.col("units"))).alias("revenue"),
+        round_money(F.sum(times(as_money("price"), F.col("units")))).alias("revenue"),
         F.count_distinct("product_id").alias("num_products"),
     )
 
@@ -171,7 +175,7 @@ def brand_sales_ranking(tx: DataFrame, products: DataFrame) -> DataFrame:
     per_brand = (
         per_product.join(products.select("product_id", "price", "brand"), "product_id")
         .groupBy("brand")
-        .agg(F.sum("units").alias("units"), F.sum(as_money("price") * F.col("units")).alias("_rev"))
+        .agg(F.sum("units").alias("units"), F.sum(times(as_money("price"), F.col("units"))).alias("_rev"))
     )
     # One row per brand: a small input, so a single ordered window is cheap.
     w = Window.orderBy(F.col("_rev").desc_nulls_last())
@@ -184,12 +188,12 @@ def brand_sales_ranking(tx: DataFrame, products: DataFrame) -> DataFrame:
 def product_margin_ranking(tx: DataFrame, products: DataFrame) -> DataFrame:
     per_product = _units_per_product(tx)
     joined = per_product.join(products.select("product_id", "price", "cost"), "product_id")
-    units = F.col("units").cast("decimal(20,0)")
+    price, units = as_money("price"), F.col("units")
     return joined.select(
         "product_id",
         "units",
-        round_money(as_money("price") * units).alias("revenue"),
-        round_money((as_money("price") - as_money("cost")) * units).alias("margin"),
+        round_money(times(price, units)).alias("revenue"),
+        round_money(times(price - as_money("cost"), units)).alias("margin"),
     ).orderBy(F.col("margin").desc_nulls_last(), F.col("product_id"))
 
 

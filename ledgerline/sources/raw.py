@@ -66,23 +66,28 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Stands for an unquoted empty field while text is read; no export holds it.
+_MISSING = "\x00missing\x00"
+
+
+def read_text(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """Comma-separated text with a header row, every column as text, picked by its name in the header.
+
+    An empty field is NULL and a quoted empty one is empty text. Quotes are doubled inside quoted fields, which may
+    span lines, so a file is read by one task; large exports come as many files.
+    """
+    text = spark.read.options(
+        header=True, sep=",", quote='"', escape='"', multiLine=True, lineSep="\n", inferSchema=False, mode="FAILFAST",
+        nullValue=_MISSING, emptyValue="",
+    ).csv(paths)
+    return text.select([F.col(f"`{name}`") for name in columns])
+
+
 def read_export(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
-    """Read a comma-separated text export with a header row into the declared schema.
+    """A text export in its declared schema (see :func:`read_text`).
 
-    Every field is first read as text (no inference pass over the data), then the
-    declared columns are picked by header name, in any order the file has them, and
-    cast to their declared types; a value that does not fit its type fails the job
-    (ANSI casts).  Quotes are escaped by doubling and quoted fields may span lines.
+    No pass is spent on finding types; a value that does not fit its declared type fails the job (ANSI casts).
     """
     schema = RAW_SCHEMAS[name]
-    text = (
-        spark.read.option("header", True)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
-    return text.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = read_text(spark, paths, schema.names)
+    return text.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -99,8 +99,8 @@ def export_csv(df: DataFrame, path: str, order_by: list) -> None:
 
     Array columns are joined with commas first, since CSV has no array type.  Rows are
     globally sorted by ``order_by``; the part files keep that order.  NULL is written as an
-    empty field; an empty string is written quoted, though readers with default options
-    also read it back as NULL.
+    empty field and an empty string as a quoted one; :func:`ledgerline.sources.raw.read_text`
+    reads both back as they were.
     """
     cols = []
     for field in df.schema.fields:
