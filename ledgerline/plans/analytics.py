@@ -3,8 +3,8 @@ time and place.
 
 Every job is a grouped aggregate (partial aggregation before the shuffle, so a hot
 company, user or product costs one partial row per task) or a window over a small,
-already aggregated input.  Where a per-key ordering is needed over raw rows, the key
-is the card or user, whose share of all rows is small.
+already aggregated input.  Payments of a card or user are put in order period by period
+(see :mod:`ledgerline.operators.sequences`), so a busy one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import as_money, money_avg, money_sum, round_money, times
 from ledgerline.operators.ranks import rank_score
 from ledgerline.operators.relational import accepted, company_country, month_start, utc_date
+from ledgerline.operators.sequences import longest_runs, with_previous
 from ledgerline.plans.stored import stored
 
 
@@ -302,9 +303,9 @@ def days_between_purchases(tx: DataFrame) -> DataFrame:
     ok = tx.where(
         (F.col("declined") == 0) & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    w = Window.partitionBy("user_id").orderBy("timestamp")
-    gap = (F.unix_micros("timestamp") - F.lag(F.unix_micros("timestamp")).over(w)) / F.lit(86400e6)
-    return ok.select("user_id", gap.alias("_gap")).groupBy("user_id").agg(
+    gap = (F.unix_micros("timestamp") - F.unix_micros("previous.timestamp")) / F.lit(86400e6)
+    in_turn = with_previous(ok.select("user_id", "timestamp"), "user_id", ["timestamp"], ["timestamp"])
+    return in_turn.select("user_id", gap.alias("_gap")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("num_purchases"),
         F.avg("_gap").alias("avg_gap_days"),
         F.max("_gap").alias("max_gap_days"),
@@ -388,35 +389,18 @@ def amount_outliers_by_company(tx: DataFrame, z: float = 3, min_rows: int = 10)
 
 
 def decline_streaks_per_card(latest: DataFrame) -> DataFrame:
-    """Per card: payments, declines and the longest run of consecutive declines.
-
-    Runs are found with the gaps-and-islands method: the difference between a row's
-    position and its position among the card's declines is constant along a run.
-    """
+    """Per card: payments, declines and the longest run of consecutive declines."""
     rows = latest.where(
         F.col("card_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("declined").isNotNull()
     ).select("card_id", "transaction_id", "timestamp", "declined")
-    w = Window.partitionBy("card_id").orderBy("timestamp", "transaction_id")
-    pos = F.row_number().over(w)
-    staged = rows.withColumn("_pos", pos)
-    declined = staged.where(F.col("declined") == 1)
-    wd = Window.partitionBy("card_id").orderBy("_pos")
-    runs = (
-        declined.withColumn("_run", F.col("_pos") - F.row_number().over(wd))
-        .groupBy("card_id", "_run")
-        .agg(F.count(F.lit(1)).alias("_len"))
-        .groupBy("card_id")
-        .agg(F.max("_len").alias("longest_decline_streak"))
-    )
     summary = rows.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("num_payments"),
         F.count(F.when(F.col("declined") == 1, F.lit(1))).alias("num_declined"),
         F.max("timestamp").alias("last_payment"),
     )
-    return summary.join(runs, "card_id", "left").select(
-        "card_id", "num_payments", "num_declined",
-        F.coalesce("longest_decline_streak", F.lit(0)).cast("long").alias("longest_decline_streak"),
-        "last_payment",
+    runs = longest_runs(rows, "card_id", ["timestamp", "transaction_id"], "declined")
+    return summary.join(runs, "card_id").select(
+        "card_id", "num_payments", "num_declined", F.col("longest_run").alias("longest_decline_streak"), "last_payment",
     )
 
 
@@ -442,18 +426,12 @@ def card_geo_velocity(
         & F.col("lat").between(-90, 90)
         & F.col("longitude").between(-180, 180)
     )
-    w = Window.partitionBy("card_id").orderBy("timestamp", "transaction_id")
-    paired = rows.select(
-        "card_id", "transaction_id", "timestamp", "lat", "longitude",
-        F.lag("transaction_id").over(w).alias("prev_transaction_id"),
-        F.lag("timestamp").over(w).alias("_pts"),
-        F.lag("lat").over(w).alias("_plat"),
-        F.lag("longitude").over(w).alias("_plon"),
-    ).where(F.col("prev_transaction_id").isNotNull())
-    dist = great_circle_km(F.col("_plat"), F.col("_plon"), F.col("lat"), F.col("longitude"))
-    hours = (F.unix_micros("timestamp") - F.unix_micros("_pts")) / F.lit(3.6e9)
+    here = ["transaction_id", "timestamp", "lat", "longitude"]
+    paired = with_previous(rows.select("card_id", *here), "card_id", ["timestamp", "transaction_id"], here).where("previous IS NOT NULL")
+    dist = great_circle_km(F.col("previous.lat"), F.col("previous.longitude"), F.col("lat"), F.col("longitude"))
+    hours = (F.unix_micros("timestamp") - F.unix_micros("previous.timestamp")) / F.lit(3.6e9)
     out = paired.select(
-        "card_id", "transaction_id", "prev_transaction_id",
+        "card_id", "transaction_id", F.col("previous.transaction_id").alias("prev_transaction_id"),
         dist.alias("distance_km"), hours.alias("hours_between"),
     ).withColumn(
         "speed_kmh",

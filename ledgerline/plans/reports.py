@@ -221,13 +221,16 @@ def vip_customers(fact: DataFrame, users: DataFrame, min_total: float = 500) ->
 def nth_purchase(tx: DataFrame, users: DataFrame, n: int = 3) -> DataFrame:
     """Each user's ``n``-th accepted purchase and the mean of the first ``n``.
 
-    Rows are filtered and joined to the users before numbering (an id in both user
-    files doubles its rows).  Numbering and the running mean share one ordering:
-    timestamp with NULLs first, then transaction id.
+    Rows are joined to the users before they are numbered (an id in both user files
+    doubles its rows).  No user needs more than the first ``n`` payments for that, and each
+    task passes on at most ``n`` per user, so a busy user costs no more than others.
+    Numbering and the running mean share one ordering: timestamp with NULLs first, then
+    transaction id.
     """
+    first = Window.partitionBy("user_id").orderBy(F.col("timestamp").asc_nulls_first(), "transaction_id")
     joined = tx.where(F.col("declined") == 0).select(
-        "user_id", "transaction_id", "timestamp", "amount"
-    ).join(users.select("user_id", full_name().alias("name"), "email"), "user_id", "inner")
+        "user_id", "transaction_id", "timestamp", "amount", F.row_number().over(first).alias("_nth")
+    ).where(F.col("_nth") <= n).drop("_nth").join(users.select("user_id", full_name().alias("name"), "email"), "user_id", "inner")
     # Name and e-mail only separate the two persons of an id found in both user files,
     # so the chosen row is the same on every run.
     order = [F.col("timestamp").asc_nulls_first(), F.col("transaction_id").asc(),
