@@ -406,11 +406,11 @@ def users_in_both_files(spark: SparkSession, source_dir: str) -> DataFrame:
                                        _raw(spark, source_dir, "transactions_raw"))
 
 
-def upsert_transactions_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the nightly batches into the latest-version table and read the newest version."""
-    root = f"{_root(spark)}/silver/transactions_latest"
-    upsert.upsert_nightly(spark, _tx(spark, source_dir, keep_ingested_at=True), root)
-    return upsert.read_latest(spark, root)
+def upsert_transactions_latest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the nightly batches that the table under ``root`` lacks, and read it; by default it is a new table."""
+    table = upsert.LatestTransactions(spark, root or f"{_root(spark)}/silver/transactions_latest")
+    table.merge_nights(_tx(spark, source_dir, keep_ingested_at=True))
+    return table.read()
 
 
 # ---------------------------------------------------------------- analytics

@@ -4,22 +4,21 @@ Both are Parquet tables with one folder per day. A full build writes to the one
 use and then switches to it with one journal entry, so readers and restarts never meet a half-written table.
 A build thus replaces the table of the build before the last one; the last one stays until the next build.
 
-A batch first stages the whole new content of the days it touches. From then on the stored days can be
-replaced again and again with the same result, and an interrupted batch is finished by the next run.
+A batch replaces the days it touches in both tables, and an interrupted batch is finished by the next run.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.gold import FACT_SCHEMA, with_transaction_date
 from ledgerline.plans.daily import DAILY_SCHEMA, daily_sales
-from ledgerline.sources.journal import Entry, Journal
-from ledgerline.sources.storage import create_layers, name_table, remove_own_folder, write_day_partitioned, write_tasks
+from ledgerline.sources.journal import Entry
+from ledgerline.sources.staged import StagedTables
+from ledgerline.sources.storage import create_layers, name_table, write_day_partitioned, write_tasks
 
 FACT, DAILY = "fact_transactions", "mv_daily_sales"
 _TABLES = {FACT: (FACT_SCHEMA, "transaction_date"), DAILY: (DAILY_SCHEMA, "date_of_sales")}  # columns and the one of the day
@@ -29,17 +28,8 @@ def _columns(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-class SalesStore:
-    """The two tables under ``root``, a folder that all executors reach and one job at a time works on.
-
-    Opening it finishes the batch of a run that stopped part way.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
-        self.journal = Journal(spark, self.root)
-        if self._built(FACT):
-            self._finish_batches()
+class SalesStore(StagedTables):
+    """The fact table and the daily table; the latter is optional."""
 
     # ------------------------------------------------------------ reading
 
@@ -94,35 +84,21 @@ class SalesStore:
         """Add clean transactions to the fact table and bring the daily table up to date.
 
         Only the folders of the days that the batch touches are read and replaced. A batch whose id was applied
-        since the last build changes nothing and gives False. Nothing is lost where the job stops: the staged
-        days are deleted only after both tables hold them. Days staged by a run that stopped stay under
-        ``staged`` for their owner to remove.
+        since the last build changes nothing and gives False.
         """
-        if any(e.subject == batch_id for e in self.journal.since(self._built(FACT), "applied")):
-            return False
-        staged = self._stage(batch, batch_id)
-        self._finish_batches()
-        remove_own_folder(self.spark, staged)
-        return True
-
-    def _stage(self, batch: DataFrame, batch_id: str) -> str:
         rows = with_transaction_date(batch)
-        days = [row[0] for row in rows.select("transaction_date").distinct().collect()]  # at most those of the calendar
-        staged = f"{self.root}/staged/{uuid.uuid4().hex[:12]}"
-        self.fact_of_days(days).unionByName(rows).write.parquet(staged)
-        self.journal.add("staged", batch_id, staged)
-        return staged
-
-    def _finish_batches(self) -> None:
-        """Put staged days in place."""
-        fact = self._built(FACT)
-        applied = {e.subject for e in self.journal.since(fact, "applied")}
-        for batch in self.journal.since(fact, "staged"):
-            if batch.subject in applied:
-                continue
-            rows = self.spark.read.schema(FACT_SCHEMA).parquet(batch.folder)
-            tasks = write_tasks(self.spark, batch.folder)
-            write_day_partitioned(rows, fact.folder, "transaction_date", "business_id", "transaction_id", tasks, dynamic=True)
-            if self._built(DAILY):
-                write_day_partitioned(daily_sales(rows), self._built(DAILY).folder, "date_of_sales", dynamic=True)
-            self.journal.add("applied", batch.subject)
+
+        def content() -> DataFrame:
+            days = [row[0] for row in rows.select("transaction_date").distinct().collect()]  # at most those of the calendar
+            return self.fact_of_days(days).unionByName(rows)
+
+        return self.change(batch_id, content)
+
+    def _beginning(self) -> Entry | None:
+        return self._built(FACT)
+
+    def _put_in_place(self, staged: str) -> None:
+        rows, tasks = self.spark.read.schema(FACT_SCHEMA).parquet(staged), write_tasks(self.spark, staged)
+        write_day_partitioned(rows, self._built(FACT).folder, "transaction_date", "business_id", "transaction_id", tasks, dynamic=True)
+        if self._built(DAILY):
+            write_day_partitioned(daily_sales(rows), self._built(DAILY).folder, "date_of_sales", dynamic=True)

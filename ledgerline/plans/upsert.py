@@ -1,91 +1,104 @@
 """The latest-version transaction table, kept by merging batches by transaction id.
 
-The table is a series of immutable versions ``<root>/v-<name>``; a merge reads the
-newest committed version, merges the batch and writes the next version.  The newest
-version's name records the last applied batch, so a restart resumes after it, and a
-batch whose version already committed is skipped instead of applied twice.  Readers
-only ever see committed versions (``_SUCCESS`` present).
+The table lies in buckets by a hash of the id. A batch rewrites the buckets of its own ids and leaves the files of
+all others alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.storage import is_committed, list_children
+from ledgerline.sources.journal import Entry
+from ledgerline.sources.staged import StagedTables
+from ledgerline.sources.storage import write_day_partitioned, write_tasks
 
-VERSION_PREFIX = "v-"
+BUCKETS = 64
+COLUMNS = (
+    "transaction_id string, amount double, timestamp timestamp, lat double, longitude double, product_ids array<bigint>, "
+    "user_id bigint, card_id string, business_id string, declined bigint, ingested_at timestamp"
+)
+_STORED = f"{COLUMNS}, tied boolean, bucket int"
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``: its row with the greatest ``ingested_at``.
+def _newest(rows: DataFrame) -> DataFrame:
+    """The rows of each id with its greatest ``ingested_at``, exact repeats once; ``tied`` where they differ.
 
-    Exact repeats collapse to one row.  Two different rows sharing the greatest
-    ``ingested_at`` make the job fail, since neither can be preferred.  Ids have at most
-    a few versions, so the per-id window never concentrates work on one task.
+    Ids have at most a few versions, so the windows never concentrate work on one task.
     """
-    cols = rows.columns
-    distinct_rows = rows.dropDuplicates()
-    w = Window.partitionBy("transaction_id").orderBy(F.col("ingested_at").desc())
-    top = distinct_rows.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1)
-    n = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
-    checked = top.withColumn(
-        "_n", F.when(n > 1, F.raise_error(F.concat(
-            F.lit("conflicting rows for transaction id "), F.col("transaction_id")))).otherwise(n)
-    )
-    return checked.where(F.col("_n") == 1).select(*cols)
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    names = [c for c in list_children(spark, root) if c.startswith(VERSION_PREFIX)]
-    return [n[len(VERSION_PREFIX):] for n in names if is_committed(spark, f"{root}/{n}")]
-
+    newest = F.rank().over(Window.partitionBy("transaction_id").orderBy(F.col("ingested_at").desc()))
+    top = rows.dropDuplicates().withColumn("place", newest).where("place = 1").drop("place")
+    return top.withColumn("tied", F.count("*").over(Window.partitionBy("transaction_id")) > 1)
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
 
+def _untied(rows: DataFrame) -> DataFrame:
+    failure = F.raise_error(F.concat(F.lit("conflicting rows for transaction id "), F.col("transaction_id"))).cast("boolean")
+    return rows.where(F.when(F.col("tied"), failure).otherwise(F.lit(True))).drop("tied")
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    version = current_version(spark, root)
-    return None if version is None else spark.read.parquet(f"{root}/{VERSION_PREFIX}{version}")
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per ``transaction_id``: its row with the greatest ``ingested_at``.
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, name: str) -> bool:
-    """Merge ``batch`` into the table as version ``name``; False when already applied.
-
-    A stored row is replaced only by a batch row with a later or equal ``ingested_at``,
-    so the result does not depend on the order batches arrive in.
-    """
-    root = root.rstrip("/")
-    if name in committed_versions(spark, root):
-        return False
-    previous = read_latest(spark, root)
-    rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-    latest_versions(rows).write.mode("overwrite").parquet(f"{root}/{VERSION_PREFIX}{name}")
-    return True
-
-
-def upsert_nightly(
-    spark: SparkSession, rows: DataFrame, root: str, through: str | None = None
-) -> str | None:
-    """Apply the nightly batches (rows grouped by UTC date of ``ingested_at``) not yet
-    applied, up to and including the date ``through``.
-
-    All pending nights are merged in one pass: the replace rule depends only on
-    ``ingested_at``, so this equals applying them one by one.  The new version is named
-    after the last night applied, which is where a restart resumes.  Returns that name.
+    Two different rows sharing the greatest ``ingested_at`` make the job fail, since neither can be preferred.
     """
-    root = root.rstrip("/")
-    last = current_version(spark, root)
-    night = F.to_date("ingested_at")
-    pending = rows
-    if last is not None:
-        pending = pending.where(night > F.lit(last).cast("date"))
-    if through is not None:
-        pending = pending.where(night <= F.lit(through).cast("date"))
-    newest = pending.agg(F.max(night).cast("string").alias("d")).first()["d"]
-    if newest is None:
-        return last
-    merge_batch(spark, root, pending, newest)
-    return newest
+    return _untied(_newest(rows))
+
+
+class LatestTransactions(StagedTables):
+    """The latest version of each transaction under ``root``. The number of buckets is fixed when the table is made."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
+        super().__init__(spark, root)
+        if not self._beginning():
+            folder = f"{self.root}/rows"
+            write_day_partitioned(spark.createDataFrame([], _STORED), folder, "bucket", num_partitions=1)
+            self.journal.add("created", str(buckets), folder)
+
+    def _beginning(self) -> Entry | None:
+        return self.journal.last("created")
+
+    def _put_in_place(self, staged: str) -> None:
+        rows = self.spark.read.schema(_STORED).parquet(staged)
+        write_day_partitioned(rows, self._beginning().folder, "bucket", "transaction_id", num_partitions=write_tasks(self.spark, staged), dynamic=True)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("transaction_id"), F.lit(int(self._beginning().subject))).cast("int")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_STORED).parquet(self._beginning().folder)
+
+    def read(self) -> DataFrame:
+        """The table; fails where the newest rows of an id differ."""
+        rows = _untied(self._stored())
+        return rows.select(*[c for c in rows.columns if c != "bucket"])
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge clean rows with ``ingested_at``; False where the batch was merged before.
+
+        A stored row gives way only to one with a later ``ingested_at``, so batches may come in any order. Different
+        rows with the same one are both kept until a later row replaces them.
+        """
+        batch = batch.withColumn("bucket", self._bucket())
+
+        def content() -> DataFrame:
+            touched = [row[0] for row in batch.select("bucket").distinct().collect()]  # at most the number of buckets
+            return _newest(self._stored().where(F.col("bucket").isin(touched)).drop("tied").unionByName(batch))
+
+        return self.change(batch_id, content)
+
+    def merge_nights(self, rows: DataFrame, through: str | None = None) -> str | None:
+        """Merge the nightly batches (rows by UTC date of ``ingested_at``) not yet merged, up to the date ``through``.
+
+        All open nights are merged in one pass, which equals merging them one by one. Gives the last night merged,
+        after which the next run goes on.
+        """
+        night, last = F.to_date("ingested_at"), max(self.applied(), default=None)
+        if last is not None:
+            rows = rows.where(night > F.lit(last).cast("date"))
+        if through is not None:
+            rows = rows.where(night <= F.lit(through).cast("date"))
+        newest = rows.agg(F.max(night).cast("string")).first()[0]
+        if newest is None:
+            return last
+        self.merge(rows, newest)
+        return newest

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.money import as_money, round_money
 from ledgerline.operators.relational import accepted
 from ledgerline.operators.silver import clean_transactions
-from ledgerline.plans.upsert import merge_batch
+from ledgerline.plans.upsert import LatestTransactions
 from ledgerline.sources.raw import RAW_SCHEMAS
 
 
@@ -156,14 +156,13 @@ def stream_upsert_transactions(
 ) -> StreamingQuery:
     """Merge each micro-batch into the latest-version table by transaction id.
 
-    The merge writes a new table version named after the batch id; a batch replayed
-    after a restart finds its version already committed and skips, so nothing is lost
-    or doubled.
+    A batch replayed after a restart is found in the table's journal and skipped, and one
+    that stopped part way is finished, so nothing is lost or doubled.
     """
     cleaned = clean_transactions(read_landing(spark, landing, max_files_per_trigger), keep_ingested_at=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_root, batch, f"stream-{batch_id:012d}")
+        LatestTransactions(batch.sparkSession, table_root).merge(batch, f"stream-{batch_id:012d}")
 
     writer = cleaned.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
