@@ -16,7 +16,7 @@ from ledgerline.functions.tax import register_calculate_tax
 from ledgerline.ml import company_segments as _company_segments
 from ledgerline.ml import decline_risk_model as _decline_risk_model
 from ledgerline.operators import gold, quality, silver
-from ledgerline.plans import analytics, cube, daily, graph, pipeline, reports, sampling, upsert
+from ledgerline.plans import analytics, cube, daily, erasure, forecast, graph, pipeline, reports, sampling, upsert
 from ledgerline.plans.stored_sales import DAILY, FACT, SalesStore
 from ledgerline.session import configure_session, storage_root, warehouse_root
 from ledgerline.sources.raw import RAW_TABLES, read_raw, read_text
@@ -413,6 +413,23 @@ def upsert_transactions_latest(spark: SparkSession, source_dir: str, root: str |
     return table.read()
 
 
+def erase_inactive_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Erase users without payments since 2023 from all stored tables under ``root``; by default these are built first."""
+    if root is None:
+        root = _root(spark)
+        tx = _tx(spark, source_dir)
+        stored = {
+            "bronze.transactions_raw_native": _raw(spark, source_dir, "transactions_raw"), "silver.transactions_clean": tx,
+            "silver.users_combined": _users(spark, source_dir),
+            "silver.credit_cards_clean": silver.clean_credit_cards(_raw(spark, source_dir, "credit_cards_raw")),
+        }
+        create_layers(spark, root)
+        for name, rows in stored.items():
+            replace_table(rows, spark, root, *name.split("."))
+        gold.build_fact_transactions(tx, table_path(root, "gold", "fact_transactions"))
+    return erasure.StoredPersons(spark, root).erase_inactive("2025-01-01", 730)
+
+
 # ---------------------------------------------------------------- analytics
 
 def monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -468,6 +485,10 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(rows, spark, root, "gold", "sales_cube")
 
 
+def forecast_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_weekly_sales(_tx(spark, source_dir), _raw(spark, source_dir, "companies_raw"))
+
+
 def user_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.user_rfm_scores(_tx(spark, source_dir))
 

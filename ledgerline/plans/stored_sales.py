@@ -97,8 +97,8 @@ class SalesStore(StagedTables):
     def _beginning(self) -> Entry | None:
         return self._built(FACT)
 
-    def _put_in_place(self, staged: str) -> None:
-        rows, tasks = self.spark.read.schema(FACT_SCHEMA).parquet(staged), write_tasks(self.spark, staged)
+    def _put_in_place(self, change: Entry) -> None:
+        rows, tasks = self.spark.read.schema(FACT_SCHEMA).parquet(change.folder), write_tasks(self.spark, change.folder)
         write_day_partitioned(rows, self._built(FACT).folder, "transaction_date", "business_id", "transaction_id", tasks, dynamic=True)
         if self._built(DAILY):
             write_day_partitioned(daily_sales(rows), self._built(DAILY).folder, "date_of_sales", dynamic=True)

@@ -57,9 +57,9 @@ class LatestTransactions(StagedTables):
     def _beginning(self) -> Entry | None:
         return self.journal.last("created")
 
-    def _put_in_place(self, staged: str) -> None:
-        rows = self.spark.read.schema(_STORED).parquet(staged)
-        write_day_partitioned(rows, self._beginning().folder, "bucket", "transaction_id", num_partitions=write_tasks(self.spark, staged), dynamic=True)
+    def _put_in_place(self, change: Entry) -> None:
+        rows = self.spark.read.schema(_STORED).parquet(change.folder)
+        write_day_partitioned(rows, self._beginning().folder, "bucket", "transaction_id", num_partitions=write_tasks(self.spark, change.folder), dynamic=True)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("transaction_id"), F.lit(int(self._beginning().subject))).cast("int")

@@ -29,8 +29,8 @@ class StagedTables:
         """The entry since which changes count, None where there is no table yet."""
         raise NotImplementedError
 
-    def _put_in_place(self, staged: str) -> None:
-        """Replace the partitions that have rows in the folder ``staged``; may be repeated."""
+    def _put_in_place(self, change: Entry) -> None:
+        """Replace what the rows in the folder of ``change`` stand for; may be repeated."""
         raise NotImplementedError
 
     def applied(self) -> list[str]:
@@ -52,5 +52,5 @@ class StagedTables:
         if self._beginning():
             for change in self.journal.since(self._beginning(), "staged"):
                 if change.subject not in self.applied():
-                    self._put_in_place(change.folder)
+                    self._put_in_place(change)
                     self.journal.add("applied", change.subject)
