@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from hashlib import sha256
 
@@ -29,9 +30,14 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
 
-    ``spark.checkpoint.dir`` wins; otherwise it is the SparkContext's checkpoint folder.
+    ``spark.checkpoint.dir`` wins; otherwise it is the SparkContext's checkpoint folder. Spark
+    on a single machine needs neither and gets a temporary folder for the session.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base and (context.master == "local" or context.master.startswith("local[")):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+        base = context.getCheckpointDir()
     if not base:
         raise ValueError("no shared folder: set spark.checkpoint.dir")
     return base
