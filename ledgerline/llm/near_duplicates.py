@@ -9,7 +9,8 @@
 3. In each posting list, the classes are compared with the few that agree with most others. Pairs with
    enough collisions are confirmed on their full shingle sets and joined to components.
 4. Lists that still hold several components are worked off completely: every class outside the list's
-   largest component meets all others, in blocks of bounded size, and only confirmed links come out.
+   largest component meets all others, and only confirmed links come out. In long lists, such as those of
+   pages from one template, it meets those that share one of its rarest shingles; all similar ones do.
 
 So a large group of copies costs a few comparisons per text, and no link is lost to a cap.
 """
@@ -21,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import find_words, mix, shingles, text_slices
@@ -31,7 +32,7 @@ from ledgerline.plans.stored import stored
 COORDINATES = 32
 MISS = 2e-5  # chance that a pair just similar enough agrees in fewer coordinates than asked for
 PIVOTS = 3
-BLOCK = 1024  # classes of one list compared with each other at once
+LIST = 512  # classes of one list compared with each other at once; longer lists are split by rare shingles
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, COORDINATES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, print_1 long, print_2 long, signature array<int>"
@@ -104,65 +105,73 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "src").join(right, "dst").select("src", "dst", "left_set", "right_set").mapInArrow(confirm, "src long, dst long")
 
 
-def _links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_in_short_lists(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between different components in each list: those outside the largest one with all others.
 
-    ``members`` has key, rep and label.
+    ``members`` has key, rep, label and largest, the label of most of the list, and at most ``LIST`` rows a key.
     """
 
-    def compare(block: pa.Table) -> pa.Table:
-        found = {"src": pa.array([], pa.int64()), "dst": pa.array([], pa.int64())}
-        asks = block.column("asks").to_numpy(zero_copy_only=False)
-        if asks.all() or not asks.any():
-            return pa.table(found)
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
-        sizes = np.array([len(s) for s in sets])
+    def compare(members: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in members.column("shingles")]
+        reps, labels, largest = (members.column(c).to_numpy() for c in ("rep", "label", "largest"))
+        sizes, asks = np.array([len(s) for s in sets]), np.flatnonzero(labels != largest)
         values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         # Shingles of one class alone cannot be common ones.
         place = np.cumsum(counts > 1) - 1
         row, held = np.repeat(np.arange(len(sets)), sizes), counts[column] > 1
         row, column = row[held], place[column[held]]
-        common = np.zeros((int(asks.sum()), int((~asks).sum())), np.float32)
-        order = np.where(asks, np.cumsum(asks) - 1, np.cumsum(~asks) - 1)
+        common = np.zeros((len(asks), len(sets)), np.float32)
         for low in range(0, int((counts > 1).sum()), 4096):
-            some = (column >= low) & (column < low + 4096)
-            left, right = np.zeros((common.shape[0], 4096), np.float32), np.zeros((common.shape[1], 4096), np.float32)
-            one = some & asks[row]
-            left[order[row[one]], column[one] - low] = 1
-            one = some & ~asks[row]
-            right[order[row[one]], column[one] - low] = 1
-            common += left @ right.T
-        reps, labels = block.column("rep").to_numpy(), block.column("label").to_numpy()
-        linked = _similar_enough(common, sizes[asks][:, None], sizes[~asks][None, :], percent) & (labels[asks][:, None] != labels[~asks][None, :])
+            some, holds = (column >= low) & (column < low + 4096), np.zeros((len(sets), 4096), np.float32)
+            holds[row[some], column[some] - low] = 1
+            common += holds[asks] @ holds.T
+        linked = _similar_enough(common, sizes[asks][:, None], sizes[None, :], percent) & (labels[asks][:, None] != labels[None, :])
         left, right = np.nonzero(linked)
-        return pa.table({"src": reps[asks][left], "dst": reps[~asks][right]})
+        return pa.table({"src": reps[asks[left]], "dst": reps[right]})
 
-    per_label = members.groupBy("key", "label").agg(F.count("*").alias("n"))
-    lists = per_label.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("n_largest"), F.count("*").alias("labels"))
-    open_members = members.join(lists.where("labels > 1"), "key")
-    asking_blocks, all_blocks = F.ceil((F.col("n") - F.col("n_largest")) / BLOCK), F.ceil(F.col("n") / BLOCK)
-    block = F.pmod(F.xxhash64("rep"), F.lit(1 << 30))
-
-    def spread(own: Column, own_blocks: Column, other_blocks: Column, asks: bool) -> Column:
-        """This class's block with each block of the other side."""
-        return F.transform(
-            F.sequence(F.lit(0), (other_blocks - 1).cast("int")),
-            lambda i: F.struct(
-                (F.pmod(own, own_blocks).cast("int") if asks else i).alias("i"),
-                (i if asks else F.pmod(own, own_blocks).cast("int")).alias("j"),
-                F.lit(asks).alias("asks"),
-            ),
-        )
-
-    places = F.when(
-        F.col("label") != F.col("largest"),
-        F.concat(spread(block, asking_blocks, all_blocks, True), spread(block, all_blocks, asking_blocks, False)),
-    ).otherwise(spread(block, all_blocks, asking_blocks, False))
-    return (
-        open_members.select("key", "rep", "label", F.explode(places).alias("place"))
-        .select("key", "rep", "label", "place.*").join(sets, "rep")
-        .groupBy("key", "i", "j").applyInArrow(compare, "src long, dst long")
+    return members.join(sets, "rep").groupBy("key").applyInArrow(compare, "src long, dst long")
+
+
+def _links_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of ``members`` (rep, label), found through their rarest shingles.
+
+    With all shingles in one order, rarest first, the first one that two sets have in common stands early in both: behind
+    it, each set still needs all others that they must share. The smaller set must share the larger part of its own, so
+    fewer of its shingles are posted for sets that are no smaller. Pages that share a template but are not similar enough
+    differ in at least as many shingles as that, and are never compared.
+    """
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, own in enumerate(batch.column(2)):
+                own = np.frombuffer(own.as_buffer(), np.int64)
+                rep, label = (np.full(len(own), batch.column(k)[i].as_py()) for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rep, label, np.full(len(own), len(own)), own)], names=["rep", "label", "size", "shingle"])
+
+    rows = members.join(sets, "rep").select("rep", "label", "shingles").mapInArrow(single, "rep long, label long, size long, shingle long")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = F.col("size") - F.size("held")  # shingles of this set alone come first in the order
+    first = F.col("size") + 1 - F.ceil(percent * F.col("size") / 100) - own
+    first_of_smaller = F.col("size") + 1 - F.ceil(2 * percent * F.col("size") / (100 + percent)) - own
+    posts = stored(
+        rows.join(shared, "shingle").groupBy("rep", "label", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("held"))
+        .select("rep", "label", "size", first_of_smaller.alias("first"), F.posexplode(F.slice("held", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))))
+        .select("rep", "label", "size", (F.col("pos") < F.col("first")).alias("as_smaller"), F.col("col.shingle").alias("key")),
+        "rare-shingles",
     )
+    posts = posts.join(_mixed_lists(posts), "key").select("key", "rep", "label", "size", "as_smaller", (F.col("label") != F.col("largest")).alias("asks"))
+    asking = posts.where("asks").select("key", *[F.col(c).alias(f"asking_{c}") for c in ("rep", "label", "size", "as_smaller")])
+    posted = (F.col("as_smaller") & (F.col("size") <= F.col("asking_size"))) | (F.col("asking_as_smaller") & (F.col("asking_size") <= F.col("size")))
+    fits = 100 * F.least("size", "asking_size") >= percent * F.greatest("size", "asking_size")
+    pairs = posts.join(asking, "key").where((F.col("label") != F.col("asking_label")) & posted & fits)
+    return _confirm(pairs.select(F.greatest("rep", "asking_rep").alias("src"), F.least("rep", "asking_rep").alias("dst")).distinct(), sets, percent)
+
+
+def _mixed_lists(members: DataFrame) -> DataFrame:
+    """The lists (key) with members of several components: their length and the label that most have."""
+    per_label = members.groupBy("key", "label").agg(F.count("*").alias("n"))
+    lists = per_label.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("length"), F.count("*").alias("labels"))
+    return lists.where("labels > 1").drop("labels")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -207,7 +216,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     found = connected_components(_confirm(pairs, sets, percent)).toDF("rep", "label")
     labelled = lists.select("key", "rep").join(found, "rep", "left").select("key", "rep", F.coalesce("label", "rep").alias("label"))
-    late = _links_in_blocks(labelled, sets, percent)
+    mixed = stored(labelled.join(_mixed_lists(labelled), "key"), "mixed-lists")
+    late = _links_in_short_lists(mixed.where(F.col("length") <= LIST), sets, percent).union(
+        _links_by_rare_shingles(mixed.where(F.col("length") > LIST).select("rep", "label").distinct(), sets, percent)
+    )
     label_of = found.toDF("node", "component")
     for end in ("src", "dst"):
         late = late.join(label_of, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("component", end)).drop("node", "component")

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from ledgerline.llm import near_duplicates as module
 from ledgerline.llm.near_duplicates import near_duplicates
 
 
@@ -58,6 +59,25 @@ def test_groups(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_by_hand(texts, percent)
 
 
+def templated_pages(pages, rng):
+    """Made-up pages that share a template; a few of them in versions that differ by more and more words."""
+    template, texts = [f"t{i}" for i in range(150)], {}
+    for page in range(pages):
+        words = template + [f"p{page}x{i}" for i in range(rng.randrange(22, 40))]
+        for version in range(1 if page % 7 else 4):
+            texts[len(texts)] = " ".join(words)
+            words = words[: -2 - version] + [f"v{version}", f"p{page}"]
+    return texts
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_long_lists_of_pages_from_one_template(spark, monkeypatch, percent):
+    monkeypatch.setattr(module, "LIST", 4)
+    texts = templated_pages(90, random.Random(5)) | {k + 1000: t for k, t in made_up_texts().items()}
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_by_hand(texts, percent)
+
+
 def test_empty_table_and_rows_without_id(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
