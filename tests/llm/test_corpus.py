@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
+import string
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from ledgerline.llm import benchmark_leaks as module
 from ledgerline.llm.benchmark_leaks import FEATURE_BITS, benchmark_leaks, latent_vectors
 
+PLAIN = str.maketrans(dict.fromkeys(string.punctuation, " ") | dict(zip(string.ascii_uppercase, string.ascii_lowercase, strict=True)))
+
 
 def test_whole_items_are_found_and_others_are_not(spark, medium_dir):
     docs, items = spark.read.parquet(f"{medium_dir}/documents.parquet"), spark.read.parquet(f"{medium_dir}/benchmark.parquet")
@@ -18,7 +24,9 @@ def test_whole_items_are_found_and_others_are_not(spark, medium_dir):
     assert len({d for d, _ in found}) < 0.2 * len(texts)
 
 
-def test_reworded_items_are_found(spark, medium_dir):
+@pytest.mark.parametrize(("sample", "least"), [(10_000, 0.98), (150, 0.9)])
+def test_reworded_items_are_found(spark, medium_dir, monkeypatch, sample, least):
+    monkeypatch.setattr(module, "FIT_DOCUMENTS", sample)  # the second is a small part of the documents
     docs, items = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{medium_dir}/benchmark.parquet")
     rng, texts = random.Random(6), [r.text.split() for r in docs.where("length(text) > 800").orderBy("doc_id").limit(300).collect()]
     # Made-up leaks: items with three tenths of their words replaced, inside other texts. The answer, four words, stays.
@@ -34,7 +42,24 @@ def test_reworded_items_are_found(spark, medium_dir):
     leaked = spark.createDataFrame([row[:2] for row in placed], docs.schema)
     found = benchmark_leaks(docs.union(leaked), spark.createDataFrame(answers, "item_id long, text string, answer string"))
     pairs = {(r.doc_id, r.item_id) for r in found.where("doc_id < 0").collect()}
-    assert len({(d, i) for d, _, i in placed} & pairs) >= 0.98 * len(placed)
+    assert len({(d, i) for d, _, i in placed} & pairs) >= least * len(placed)
+
+
+def test_short_items(spark, medium_dir):
+    docs, rng = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text"), random.Random(8)
+    texts = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").translate(PLAIN))) for r in docs.collect()]
+    items = []
+    for size in range(1, 12):  # word sequences of some texts, each under two ids, and made-up ones that no text has
+        for _ in range(8):
+            words = rng.choice([w for _, w in texts if len(w) > 50])
+            at = rng.randrange(len(words) - size)
+            items += [" ".join(words[at : at + size])] * 2 + [" ".join(["qqzx", *rng.sample(words, size - 1)])]
+    found = {(r.doc_id, r.item_id): r for r in benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    joined = {d: f" {' '.join(words)} " for d, words in texts}
+    exact = {(d, i) for d, text in joined.items() for i, item in enumerate(items) if f" {item} " in text}
+    assert exact == {pair for pair, r in found.items() if r.common == 1 and r.cosine == 1}
+    assert all(r.n_words == len(items[i].split()) for (_, i), r in found.items())
+    assert all(r.n_words >= 5 for pair, r in found.items() if pair not in exact)
 
 
 def test_words_outside_the_sample_have_vectors(spark):
