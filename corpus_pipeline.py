@@ -8,9 +8,10 @@ A doc_id stands for one document. Documents without one cannot be referred to an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_bpe, fertility
-from ledgerline.llm.benchmark_leaks import benchmark_leaks
+from ledgerline.llm.benchmark_leaks import LEAST_WORDS, benchmark_leaks
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.quality_model import keep_good
 from ledgerline.llm.queries import table, tokenizer_file
@@ -37,8 +38,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    return _without(docs, benchmark_leaks(docs, table(spark, source_dir, "benchmark")))
+    """Drop documents that hold benchmark items, but for items so short that any text may hold them by chance."""
+    return _without(docs, benchmark_leaks(docs, table(spark, source_dir, "benchmark")).where(F.col("n_words") >= LEAST_WORDS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
