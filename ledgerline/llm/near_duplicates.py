@@ -33,6 +33,7 @@ COORDINATES = 32
 MISS = 2e-5  # chance that a pair just similar enough agrees in fewer coordinates than asked for
 PIVOTS = 3
 LIST = 512  # classes of one list compared with each other at once; longer lists are split by rare shingles
+DIGEST = 8  # 64-bit numbers that show in how many shingles two sets differ at least
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, COORDINATES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, print_1 long, print_2 long, signature array<int>"
@@ -139,6 +140,10 @@ def _links_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -
     it, each set still needs all others that they must share. The smaller set must share the larger part of its own, so
     fewer of its shingles are posted for sets that are no smaller. Pages that share a template but are not similar enough
     differ in at least as many shingles as that, and are never compared.
+
+    Edited copies of one text meet in the same few shingles. Each set has a digest, whose bits tell whether an odd number of
+    its shingles fall on them. Two sets differ in at least as many shingles as their digests differ in bits, so most pairs
+    that differ too much are left out before their full sets are read.
     """
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,20 +155,26 @@ def _links_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -
 
     rows = members.join(sets, "rep").select("rep", "label", "shingles").mapInArrow(single, "rep long, label long, size long, shingle long")
     shared = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    bits = [f"bits_{k}" for k in range(DIGEST)]
+    digest = [F.coalesce(F.expr(f"bit_xor(shiftleft(1L, int(shingle & 63))) FILTER (WHERE shiftrightunsigned(shingle, 6) % {DIGEST} = {k})"), F.lit(0)).alias(b) for k, b in enumerate(bits)]
     own = F.col("size") - F.size("held")  # shingles of this set alone come first in the order
     first = F.col("size") + 1 - F.ceil(percent * F.col("size") / 100) - own
     first_of_smaller = F.col("size") + 1 - F.ceil(2 * percent * F.col("size") / (100 + percent)) - own
     posts = stored(
-        rows.join(shared, "shingle").groupBy("rep", "label", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("held"))
-        .select("rep", "label", "size", first_of_smaller.alias("first"), F.posexplode(F.slice("held", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))))
-        .select("rep", "label", "size", (F.col("pos") < F.col("first")).alias("as_smaller"), F.col("col.shingle").alias("key")),
+        rows.join(shared, "shingle").groupBy("rep", "label", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("held"), *digest)
+        .select("rep", "label", "size", own.alias("own"), *bits, first_of_smaller.alias("first"), F.posexplode(F.slice("held", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))))
+        .select("rep", "label", "size", "own", *bits, (F.col("pos") < F.col("first")).alias("as_smaller"), F.col("col.shingle").alias("key")),
         "rare-shingles",
     )
-    posts = posts.join(_mixed_lists(posts), "key").select("key", "rep", "label", "size", "as_smaller", (F.col("label") != F.col("largest")).alias("asks"))
-    asking = posts.where("asks").select("key", *[F.col(c).alias(f"asking_{c}") for c in ("rep", "label", "size", "as_smaller")])
+    posts = posts.join(_mixed_lists(posts), "key").select("key", "rep", "label", "size", "own", *bits, "as_smaller", (F.col("label") != F.col("largest")).alias("asks"))
+    asking = posts.where("asks").select("key", *[F.col(c).alias(f"asking_{c}") for c in ("rep", "label", "size", "own", *bits, "as_smaller")])
     posted = (F.col("as_smaller") & (F.col("size") <= F.col("asking_size"))) | (F.col("asking_as_smaller") & (F.col("asking_size") <= F.col("size")))
     fits = 100 * F.least("size", "asking_size") >= percent * F.greatest("size", "asking_size")
-    pairs = posts.join(asking, "key").where((F.col("label") != F.col("asking_label")) & posted & fits)
+    differ = F.col("own") + F.col("asking_own")
+    for b in bits:
+        differ += F.bit_count(F.col(b).bitwiseXOR(F.col(f"asking_{b}")))
+    alike = (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("asking_size"))
+    pairs = posts.join(asking, "key").where((F.col("label") != F.col("asking_label")) & posted & fits & alike)
     return _confirm(pairs.select(F.greatest("rep", "asking_rep").alias("src"), F.least("rep", "asking_rep").alias("dst")).distinct(), sets, percent)
 
 
