@@ -2,10 +2,11 @@
 
 A paragraph is a line, cut further at sentence ends. Its words and word pairs feed a sparse logistic
 regression over the licence families and the class "no licence". It learns from pieces of the families' own
-notices, varied at random, and from paragraphs of the corpus. Its probabilities are calibrated on pieces it
-has not learned from. Only a confident paragraph that also shares most of its word pairs with the
+notices, varied at random, and from paragraphs of the corpus. Its probabilities are calibrated on sentences and
+paragraphs it has not learned from. Only a confident paragraph that also shares most of its word pairs with the
 templates of the family counts. In a paragraph that says other things too, the same is asked of each stretch
-that reads like a template; it must name the licence or hold most of a notice.
+that reads like a template; it must name the licence or hold most of a notice. A paragraph that says that a work is not
+released under a licence is no notice.
 """
 
 from __future__ import annotations
@@ -21,47 +22,73 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import Words, find_words, mix, text_slices
 
-# Usual wording of public licence notices, per family.
-NOTICES = {
+# Names of public licences, per family.
+LICENCES = {
+    "MIT": ["MIT License", "MIT license (MIT)"],
+    "Apache": ["Apache License, Version 2.0", "Apache 2.0 license", "Apache-2.0"],
+    "BSD": ["BSD License", "3-Clause BSD License", "BSD-3-Clause", "BSD-2-Clause"],
+    "ISC": ["ISC License", "ISC"],
+    "Boost": ["Boost Software License, Version 1.0", "Boost Software License", "BSL-1.0"],
+    "Unlicense": ["Unlicense", "The Unlicense"],
+    "GPL": ["GNU General Public License, version 3", "GNU General Public License", "GNU GPL v2", "GPL-3.0-or-later", "GPL-2.0-only"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL v2.1", "LGPL-3.0-or-later", "LGPL-2.1-only"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL v3", "AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "MPL": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL-2.0"],
+    "EPL": ["Eclipse Public License 2.0", "Eclipse Public License, v. 2.0", "EPL-2.0"],
+    "EUPL": ["European Union Public Licence", "EUPL", "EUPL-1.2"],
+    "CC-BY": ["CC BY 4.0", "CC BY-SA 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC0": ["CC0 1.0 Universal", "CC0-1.0"],
+}
+
+# Sentences around a name. Those of the second list are not learned; they show how sure the classifier may be.
+FRAMES = ["Released under the {}.", "Licensed under the {}.", "Licensed under {}.", "This project is licensed under the terms of the {}.", "This work is licensed under a {}.", "Text is available under {}.", "SPDX-License-Identifier: {}"]
+UNSEEN_FRAMES = ["Distributed under the {}.", "You may use the code under the terms of the {}.", "Published by its authors under {}.", "License: {}"]
+
+# Usual wording of the licences themselves and of notices without a name.
+TEXTS = {
     "MIT": [
-        "Released under the MIT License.", "This project is licensed under the terms of the MIT license.", "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings in the software.",
     ],
-    "Apache": [
-        "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0", "Released under the Apache 2.0 license.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    ],
-    "BSD": [
-        "Released under the BSD License.", "Licensed under the 3-Clause BSD License.", "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
-    ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later", "Released under the GNU GPL v2.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
-    ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0.", "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Text is available under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Available under CC BY-NC-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
-    ],
-    "CC0": [
-        "Released under CC0 1.0 Universal.", "To the extent possible under law, the author has waived all copyright and related rights to this work.", "This work is dedicated to the public domain.",
+    "Apache": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Boost": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     ],
+    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation."],
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation."],
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
+    "EUPL": ["Licensed under the EUPL, Version 1.2 or as soon they will be approved by the European Commission, subsequent versions of the EUPL."],
+    "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.", "This work is dedicated to the public domain."],
     "Proprietary": ["Copyright, all rights reserved.", "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
 
+
+def _framed(frames: list[str]) -> dict[str, list[str]]:
+    return {family: [frame.format(name) for name in LICENCES.get(family, ()) for frame in frames] for family in [*LICENCES, "Proprietary"]}
+
+
+NOTICES = {family: notices + TEXTS.get(family, []) for family, notices in _framed(FRAMES).items()}
+
 # Word pairs that name a family, so that a few words around them make a notice.
 NAMES = {
-    "MIT": ["mit license"], "Apache": ["apache license", "apache 2"], "BSD": ["bsd license"], "GPL": ["gnu general", "gnu gpl"], "MPL": ["mozilla public"],
+    "MIT": ["mit license"], "Apache": ["apache license", "apache 2"], "BSD": ["bsd license", "bsd 3", "bsd 2"], "ISC": ["isc license", "identifier isc"], "Boost": ["boost software", "bsl 1"],
+    "Unlicense": ["the unlicense", "identifier unlicense"], "GPL": ["gnu general", "gnu gpl", "gpl 3", "gpl 2"], "LGPL": ["gnu lesser", "gnu lgpl", "lgpl 3", "lgpl 2"],
+    "AGPL": ["gnu affero", "gnu agpl", "agpl 3"], "MPL": ["mozilla public", "mpl 2"], "EPL": ["eclipse public", "epl 2"], "EUPL": ["european union", "the eupl", "eupl 1"],
     "CC-BY": ["creative commons", "cc by"], "CC-BY-NC": ["creative commons", "cc by"], "CC0": ["cc0 1", "public domain"], "Proprietary": ["rights reserved"],
 }
 
+# A notice that says the opposite.
+DENIED = re.compile(r"(?:\b(?:not|never|no longer)|n t) (?:\w+ ){0,2}?(?:released|licensed|distributed|available|published|covered|offered|subject|under)\b")
+
 # Invented sentences that use words of licence notices for something else.
 OTHER_SENTENCES = [
     "She renewed her driving licence in the spring.", "The restaurant lost its license to serve wine.", "The general public is free to visit the garden.",
@@ -72,7 +99,8 @@ OTHER_SENTENCES = [
 NONE = "none"
 FAMILIES = [NONE, *NOTICES]
 BUCKET_BITS = 18
-VARIANTS = 150  # training pieces per notice
+VARIANTS = 600  # training pieces per family
+SENTENCE_VARIANTS = 150  # and per sentence without a licence
 CORPUS_DOCUMENTS = 1_000  # about so many documents show what other paragraphs look like
 PASSES = 6
 RATE = 1.0
@@ -148,7 +176,7 @@ def _rows(texts: list[str], row: np.ndarray) -> list[np.ndarray]:
 def fit(corpus: list[str]) -> LicenceModel:
     """Learn the families from their notices, and the class without licence from paragraphs of the corpus."""
     random = np.random.default_rng(5)
-    pieces = [(_varied(n, random), FAMILIES.index(family)) for family, notices in NOTICES.items() for n in notices for _ in range(VARIANTS)]
+    pieces = [(_varied(notices[i % len(notices)], random), FAMILIES.index(family)) for family, notices in NOTICES.items() for i in range(VARIANTS)]
     notices = [n for family in NOTICES.values() for n in family]
     row = np.zeros(1 << BUCKET_BITS, np.int64)
     for _, _, data, bounds in text_slices(pa.array(notices)):
@@ -157,17 +185,18 @@ def fit(corpus: list[str]) -> LicenceModel:
         row[known[known > 0]] = np.arange(1, np.count_nonzero(known) + 1)
     # Notices inside the corpus would teach the wrong class.
     share = [(np.count_nonzero(r) / max(1, 2 * len(re.findall(r"\w+", t)) - 1)) for t, r in zip(corpus, _rows(corpus, row), strict=True)]
-    pieces += [(t, 0) for t, s in zip(corpus, share, strict=True) if s < 0.5] + [(t, 0) for t in OTHER_SENTENCES for _ in range(VARIANTS)]
-    found, labels = _rows([t for t, _ in pieces], row), np.array([label for _, label in pieces])
+    others = [(t, 0) for t, s in zip(corpus, share, strict=True) if s < 0.5]
+    unseen = [(n, FAMILIES.index(family)) for family, notices in _framed(UNSEEN_FRAMES).items() for n in notices] + others[::5]
+    pieces += [piece for i, piece in enumerate(others) if i % 5] + [(t, 0) for t in OTHER_SENTENCES for _ in range(SENTENCE_VARIANTS)]
+    learned, tested = np.arange(len(pieces)), np.arange(len(pieces), len(pieces) + len(unseen))
+    found, labels = _rows([t for t, _ in pieces + unseen], row), np.array([label for _, label in pieces + unseen])
     model = LicenceModel(row, np.zeros((row.max() + 1, len(FAMILIES))))
-    order = random.permutation(len(found))
-    learned, tested = order[len(order) // 5 :], order[: len(order) // 5]
     for step in range(PASSES):
         for i in random.permutation(learned):
             slope = model.probabilities(model.sums([found[i]]))[0]
             slope[labels[i]] -= 1
             model.weights[found[i]] -= RATE * (1 - step / PASSES) / np.sqrt(len(found[i])) * slope
-    # The sharpness that makes the untouched fifth likeliest.
+    # The sharpness that makes the labels of the untouched ones likeliest.
     sums = model.sums([found[i] for i in tested])
 
     def likelihood(sharpness: float) -> float:
@@ -222,6 +251,11 @@ def _notices(model: LicenceModel, data: np.ndarray, bounds: np.ndarray) -> Itera
         chances = model.probabilities(model.sums([rows]))[0]
         return FAMILIES[int(chances.argmax())], float(chances.max())
 
+    def denied(k: int, a: int, b: int) -> bool:
+        """Whether the words from a to b of paragraph k, or the few before them, deny the licence."""
+        a = max(int(words.first[k]), a - 4)
+        return DENIED.search(" ".join(re.findall(r"[^\W_]+", data[words.start[a] : words.end[b - 1]].tobytes().decode("utf-8", "replace").lower()))) is not None
+
     # Places of known word pairs, and stretches of them without long gaps; no notice reaches beyond one.
     at = np.flatnonzero(model.row[pairs] > 0)
     paragraph = np.searchsorted(words.first, at, "right") - 1
@@ -240,7 +274,7 @@ def _notices(model: LicenceModel, data: np.ndarray, bounds: np.ndarray) -> Itera
                 family, chance = judge(first, last)
                 own = _pairs(data[words.start[first] : words.end[last - 1]].tobytes().decode("utf-8", "replace"))
                 overlap = sum(p in _TEMPLATES.get(family, ()) for p in own) / max(1, len(own))
-                if chance >= LEAST_PROBABILITY and overlap >= LEAST_OVERLAP:
+                if family != NONE and chance >= LEAST_PROBABILITY and overlap >= LEAST_OVERLAP and not denied(k, first, last):
                     whole[k] = True
                     found.append((first, last, family, chance, overlap))
         if not found and high - low > 2:
@@ -254,7 +288,7 @@ def _notices(model: LicenceModel, data: np.ndarray, bounds: np.ndarray) -> Itera
             taken = np.zeros(len(text), bool)
             for n, a, b, family in sorted(runs, key=lambda run: (-run[0], run[1:])):
                 likeliest, chance = judge(low + a, low + b + 1)
-                if likeliest == family and chance >= LEAST_PROBABILITY and not taken[a : b + 1].any():
+                if likeliest == family and chance >= LEAST_PROBABILITY and not taken[a : b + 1].any() and not denied(k, low + a, low + b + 1):
                     taken[a : b + 1] = True
                     found.append((low + a, low + b + 1, family, chance, n / (b - a)))
         for a, b, family, chance, overlap in sorted(found):

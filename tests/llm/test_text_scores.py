@@ -108,3 +108,25 @@ def test_licence_notices_inside_longer_lines(spark):
     assert {r.doc_id: r.families for r in found} == {i: families for i, (_, families) in enumerate(texts)}
     notice = next(r for r in found if r.doc_id == 1).notices[0]
     assert texts[1][0][notice.start : notice.end] == "released under the MIT License"
+
+
+def test_licence_families_and_wordings(spark):
+    """Notices made up for this test, most in wordings that the classifier has not learned."""
+    texts = [
+        ("Licensed under the ISC License.", ["ISC"]), ("Licensed under the EUPL", ["EUPL"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["Boost"]), ("SPDX-License-Identifier: AGPL-3.0-only", ["AGPL"]),
+        ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.', ["MIT"]),
+        ("This is not released under the MIT License.", []), ("The tool isn't licensed under the GNU General Public License any more.", []),
+        ("You can use this library under the terms of the GNU Lesser General Public License.", ["LGPL"]), ("The European Union published a report on public health.", []),
+        ("All files here are covered by the Mozilla Public License 2.0 unless noted.", ["MPL"]), ("He gave the software to the authors of the report without a fee.", []),
+    ]
+    found = licence_notices(spark.createDataFrame([(i, text, "clash") for i, (text, _) in enumerate(texts)], "doc_id long, text string, families string")).collect()
+    assert {texts[r.doc_id][0]: r.families for r in found} == dict(texts)
+
+
+def test_licence_notices_of_empty_and_very_long_texts(spark):
+    schema = "doc_id long, text string"
+    assert licence_notices(spark.createDataFrame([], schema)).count() == 0
+    text = "plain words without any end " * 60_000 + "\nReleased under the MIT License."
+    found = licence_notices(spark.createDataFrame([(1, text)], schema)).first()
+    assert found.families == ["MIT"] and text[found.notices[0].start : found.notices[0].end] == "Released under the MIT License"
