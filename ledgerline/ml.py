@@ -110,11 +110,13 @@ def company_segments(tx: DataFrame, model_path: str, k: int = 4, seed: int = 11)
 
     Output: ``business_id, avg_ticket, num_payments, decline_rate, segment``; segments
     are numbered by increasing mean ticket size so the labels read the same across runs.
+    Refunds can make a ticket negative; its log is then that of its size, with the sign kept.
     """
     profiles = company_profiles(tx)
+    ticket = F.coalesce("avg_ticket", F.lit(0.0))
     feats = profiles.select(
         "*",
-        F.log1p(F.coalesce("avg_ticket", F.lit(0.0))).alias("_t"),
+        (F.signum(ticket) * F.log1p(F.abs(ticket))).alias("_t"),
         F.log1p("num_payments").alias("_v"),
         F.coalesce("decline_rate", F.lit(0.0)).alias("_d"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import normalize
 from ledgerline import jobs
-from ledgerline.ml import is_test_row
+from ledgerline.ml import company_segments, is_test_row
 from ledgerline.operators.gold import build_fact_transactions, read_fact
 from ledgerline.plans import daily, graph, reports, sampling
 from ledgerline.session import storage_root
@@ -170,6 +170,16 @@ def test_company_segments_cover_every_company_once(spark, small_dir):
     assert {r["segment"] for r in rows} <= {0, 1, 2, 3}
 
 
+def test_company_segments_with_refunds(spark):
+    # Made-up payments: the first company paid back more than it took, the second took nothing.
+    amounts = [-50.0, 0.0, 5.0, 60.0, 700.0, 8000.0]
+    tx = spark.createDataFrame([(f"b-{i}", amount, 0) for i, amount in enumerate(amounts)], "business_id string, amount double, declined bigint")
+    rows = company_segments(tx, f"{storage_root(spark)}/model").orderBy("avg_ticket").collect()
+    assert [r["avg_ticket"] for r in rows] == amounts
+    segments = [r["segment"] for r in rows]
+    assert segments == sorted(segments) and set(segments) == {0, 1, 2, 3}
+
+
 def test_preview_has_ten_table_rows(spark, small_dir):
     raw = jobs._raw(spark, small_dir, "transactions_raw")
     got = Counter(map(tuple, jobs.preview_transactions(spark, small_dir).collect()))
