@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.journal import Entry
 from ledgerline.sources.staged import StagedTables
-from ledgerline.sources.storage import write_day_partitioned, write_tasks
+from ledgerline.sources.storage import write_day_partitioned
 
 BUCKETS = 64
 COLUMNS = (
@@ -21,14 +21,16 @@ COLUMNS = (
 _STORED = f"{COLUMNS}, tied boolean, bucket int"
 
 
-def _newest(rows: DataFrame) -> DataFrame:
+def _newest(rows: DataFrame, *above: str) -> DataFrame:
     """The rows of each id with its greatest ``ingested_at``, exact repeats once; ``tied`` where they differ.
 
-    Ids have at most a few versions, so the windows never concentrate work on one task.
+    Ids have at most a few versions, so the windows never concentrate work on one task. Repeats share their id, so one
+    shuffle serves all steps. Rows that already lie by columns ``above`` the id, which follow from it, need none.
     """
-    newest = F.rank().over(Window.partitionBy("transaction_id").orderBy(F.col("ingested_at").desc()))
-    top = rows.dropDuplicates().withColumn("place", newest).where("place = 1").drop("place")
-    return top.withColumn("tied", F.count("*").over(Window.partitionBy("transaction_id")) > 1)
+    ids = Window.partitionBy(*above, "transaction_id")
+    newest = F.rank().over(ids.orderBy(F.col("ingested_at").desc()))
+    top = rows.withColumn("place", newest).where("place = 1").drop("place").dropDuplicates()
+    return top.withColumn("tied", F.count("*").over(ids) > 1)
 
 
 def _untied(rows: DataFrame) -> DataFrame:
@@ -58,8 +60,9 @@ class LatestTransactions(StagedTables):
         return self.journal.last("created")
 
     def _put_in_place(self, change: Entry) -> None:
-        rows = self.spark.read.schema(_STORED).parquet(change.folder)
-        write_day_partitioned(rows, self._beginning().folder, "bucket", "transaction_id", num_partitions=write_tasks(self.spark, change.folder), dynamic=True)
+        rows = self.spark.read.schema(_STORED).parquet(change.folder)  # each file has whole buckets
+        laid_out = rows.sortWithinPartitions("bucket", "transaction_id").write.mode("overwrite").partitionBy("bucket")
+        laid_out.option("partitionOverwriteMode", "dynamic").parquet(self._beginning().folder)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("transaction_id"), F.lit(int(self._beginning().subject))).cast("int")
@@ -82,7 +85,8 @@ class LatestTransactions(StagedTables):
 
         def content() -> DataFrame:
             touched = [row[0] for row in batch.select("bucket").distinct().collect()]  # at most the number of buckets
-            return _newest(self._stored().where(F.col("bucket").isin(touched)).drop("tied").unionByName(batch))
+            rows = self._stored().where(F.col("bucket").isin(touched)).drop("tied").unionByName(batch)
+            return _newest(rows.repartition("bucket"), "bucket")
 
         return self.change(batch_id, content)
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from compare import normalize
-from ledgerline.plans.upsert import COLUMNS, LatestTransactions
+from ledgerline.plans.upsert import COLUMNS, LatestTransactions, latest_versions
 from test_stored_sales import files
 
 
@@ -54,6 +54,11 @@ def test_nights_go_on_after_the_last_one(spark, tmp_path):
     assert normalize(table.read().collect()) == normalize(versions(spark, ("b", 1.0, 2), ("a", 2.0, 3), ("c", 1.0, 5)).collect())
 
 
+def test_rows_are_shuffled_once(spark):
+    plan = latest_versions(versions(spark, ("a", 1.0, 1), ("a", 2.0, 2)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_empty_table(spark, tmp_path):
     table = LatestTransactions(spark, str(tmp_path))
     assert table.merge_nights(versions(spark)) is None and table.read().count() == 0
