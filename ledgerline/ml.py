@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.plans.stored import stored
+
 # Held-out payments: transaction ids whose last character is one of these.
 TEST_ID_ENDINGS = ("0", "1", "2", "3")
 
@@ -60,9 +62,11 @@ def decline_risk_model(latest: DataFrame, model_path: str) -> DataFrame:
     Company decline rates are target statistics, so they come from training rows only;
     a held-out row of an unseen company gets the overall rate.  The fitted pipeline is
     saved to ``model_path``.  Output: ``transaction_id, declined, score``.
+
+    Fitting reads the rows several times, so they are stored once their features are known.
     """
     labelled = latest.where(F.col("declined").isNotNull())
-    feats = _payment_features(labelled)
+    feats = stored(_payment_features(labelled), "payment_features")
     train_rows = feats.where(~is_test_row())
     prior = float(train_rows.agg(F.avg("declined")).first()[0] or 0.0)
     rates = _company_rates(train_rows, prior)

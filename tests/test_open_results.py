@@ -158,6 +158,7 @@ def test_decline_model_beats_chance_on_held_out_rows(spark, medium_dir):
 
     scored = jobs.decline_risk_model(spark, medium_dir)
     assert scored.where(~is_test_row()).count() == 0
+    assert all("/transactions_raw" not in path for path in scored.inputFiles())  # the export is read once, not per pass
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(
         scored.select("score", F.col("declined").cast("double").alias("label")))
     assert auc >= 0.65
