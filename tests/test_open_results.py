@@ -12,7 +12,7 @@ from compare import normalize
 from ledgerline import jobs
 from ledgerline.ml import company_segments, is_test_row
 from ledgerline.operators.gold import build_fact_transactions, read_fact
-from ledgerline.plans import daily, graph, reports, sampling
+from ledgerline.plans import cube, daily, graph, reports, sampling
 from ledgerline.session import storage_root
 
 AS_OF = "2025-01-15 10:30:00"
@@ -197,6 +197,16 @@ def test_fact_partition_filter_reads_only_those_dates(spark, small_dir):
     assert normalize(got.collect()) == normalize(want.collect())
 
 
+def test_cube_levels_are_made_where_a_user_lies(spark, small_dir):
+    """The eight copies of a row are added up within one of as many tasks as asked for, not shuffled."""
+    rows = cube.sales_cube(jobs._tx(spark, small_dir), jobs._raw(spark, small_dir, "companies_raw"), jobs._users(spark, small_dir), tasks=37)
+    lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    copied = next(i for i, line in enumerate(lines) if "Generate" in line)
+    above, below = ([line for line in part if "Exchange" in line] for part in (lines[:copied], lines[copied:]))
+    assert len(above) == 1 and "user_id" not in above[0]
+    assert "hashpartitioning(user_id" in below[0] and ", 37)" in below[0]
+
+
 def test_product_ranking_plans_no_nested_loop(spark, small_dir):
     plan = reports.product_sales_ranking(jobs._products(spark, small_dir), jobs._tx(spark, small_dir))
     text = plan._jdf.queryExecution().executedPlan().toString()
