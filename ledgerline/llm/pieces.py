@@ -13,6 +13,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 # Splits a text into the parts that are merged separately.
@@ -22,6 +23,8 @@ KEPT_PIECES = 500_000  # pieces remembered by a worker before it starts afresh
 KEPT_LENGTH = 64  # longer pieces are encoded each time
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+# The split pattern for texts of ASCII characters only.
+_ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 _MARKS = frozenset(string.punctuation) - {"'"}
 
 
@@ -70,45 +73,55 @@ def load_tokenizer(path: str):
     return tokenizer_from_ranks(read_ranks(path))
 
 
+class _LooseSpace(Exception):
+    """A text has white space that is not a single blank between words."""
+
+
+class _Found(dict):
+    """What ``find`` gives for a text, found when first asked for. Long texts are not kept."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self._find = find
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._find(text)
+        if len(text) <= KEPT_LENGTH:
+            self[text] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer to unsigned 32-bit little-endian ids."""
 
     def __init__(self, tokenizer, kept: int = KEPT_PIECES):
         self.tokenizer, self._model, self._kept = tokenizer, tokenizer.model, kept
         self._names = {b: ord(c) for b, c in byte_characters().items()}
-        self._after_blank: dict[str, bytes] = {}  # a word to the ids of the blank and the word
-        self._whole: dict[str, bytes] = {}
+        self._after_blank = _Found(self._word_ids)  # a word to the ids of the blank and the word
+        self._whole = _Found(self._ids)
+        self._parts = _Found(self._merged)  # what words are split into
 
     def __call__(self, text: str) -> bytes:
         if not text:
             return b""
-        if len(self._after_blank) + len(self._whole) > self._kept:
-            self._after_blank.clear()
-            self._whole.clear()
+        if len(self._after_blank) + len(self._whole) + len(self._parts) > self._kept:
+            for found in (self._after_blank, self._whole, self._parts):
+                found.clear()
         first, *rest = text.split(" ")
-        known = self._after_blank
-        once: dict[str, bytes] = {}
-        for piece in set(rest).difference(known):
-            if not piece or piece[0].isspace() or piece[-1].isspace():
-                return self._by_cuts(text)
-            (known if len(piece) <= KEPT_LENGTH else once)[piece] = self._ids(" " + piece)
         if not first or first[-1].isspace():
             return self._by_cuts(text)
-        found = map((known | once if once else known).__getitem__, rest)
-        return b"".join([self._ids(first), *found])
+        try:
+            return b"".join([self._ids(first), *map(self._after_blank.__getitem__, rest)])
+        except _LooseSpace:
+            return self._by_cuts(text)
 
     def _by_cuts(self, text: str) -> bytes:
         """The same for texts with runs of white space."""
-        known, ids = self._whole, []
-        for piece in _CUT.split(text):
-            if piece not in known:
-                found = self._ids(piece)
-                if len(piece) <= KEPT_LENGTH:
-                    known[piece] = found
-                ids.append(found)
-            else:
-                ids.append(known[piece])
-        return b"".join(ids)
+        return b"".join(map(self._whole.__getitem__, _CUT.split(text)))
+
+    def _word_ids(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _LooseSpace
+        return self._ids(" " + word)
 
     def _ids(self, piece: str) -> bytes:
         """Ids of a piece. Letters alone, or with one mark after them, need no pattern."""
@@ -116,7 +129,9 @@ class PieceEncoder:
         if word.isalpha():
             return self._merged(piece)
         if word[:-1].isalpha() and word[-1] in _MARKS:
-            return self._merged(piece[:-1]) + self._merged(word[-1])
+            return self._merged(piece[:-1]) + self._parts[word[-1]]
+        if piece.isascii():
+            return b"".join(map(self._parts.__getitem__, _ASCII_PARTS.findall(piece)))
         left, line, right = piece.partition("\n")
         if line and left.strip() and right and not left[-1].isspace() and not right[0].isspace():
             return self._ids(left) + self._merged(line) + self._ids(right)

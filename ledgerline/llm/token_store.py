@@ -49,6 +49,19 @@ def pack(ids: np.ndarray) -> list[dict[str, bytes]]:
     return levels
 
 
+def unpack(levels: list[dict[str, bytes]]) -> np.ndarray:
+    """All ids of a segment in order, level by level."""
+    ids, goes_on = np.zeros(0, "<u4"), None
+    for k, level in enumerate(levels):
+        chunks = np.frombuffer(level["chunks"], np.uint8).astype("<u4")
+        if goes_on is None:
+            ids, goes_on = chunks, np.arange(len(chunks))
+        else:
+            ids[goes_on] |= chunks << np.uint32(8 * k)
+        goes_on = goes_on[np.unpackbits(np.frombuffer(level["more"], np.uint8), count=len(chunks), bitorder="little").view(bool)]
+    return ids
+
+
 def ids_at(levels: list[dict[str, bytes]], at: np.ndarray) -> np.ndarray:
     """The ids at any positions of a segment, each found by itself."""
     ids, wanted, at = np.zeros(len(at), "<u4"), np.arange(len(at)), np.asarray(at, np.int64)
@@ -124,7 +137,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                ids = ids_at(one["levels"], np.arange(one["n_tokens"]))
+                ids = unpack(one["levels"])
                 starts = np.array(one["doc_starts"], np.int64)
                 ends = np.append(starts[1:], one["n_tokens"])
                 yield pa.RecordBatch.from_pydict({

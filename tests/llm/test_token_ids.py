@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import byte_bpe, token_store
-from ledgerline.llm.pieces import load_tokenizer
+from ledgerline.llm.pieces import PieceEncoder, load_tokenizer
 from ledgerline.session import storage_root
 
 TEXTS = [
@@ -44,6 +44,23 @@ def test_encoding_and_round_trip(texts, name):
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+class WithoutPattern:
+    """A tokenizer of which only the merges can be used."""
+
+    def __init__(self, tokenizer):
+        self.model = tokenizer.model
+
+
+def test_plain_text_is_split_without_the_tokenizer():
+    """Words with digits, marks and line breaks; running the whole tokenizer for each of them costs most of the time."""
+    tokenizer = load_tokenizer(tokenizer_path("byte_bpe_50k.json"))
+    encoder, draw = PieceEncoder(WithoutPattern(tokenizer)), np.random.default_rng(4)
+    characters = np.array([*"abcXYZ019  \n\n\t\r.,'\"(#_-\x00\x0b\x1c\x7f", "'s", "'re", "don't ", " (v2.0)", "end.\n\nNext "])
+    for length in draw.integers(1, 60, 2000):
+        text = "".join(draw.choice(characters, length))
+        assert np.frombuffer(encoder(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_store_reads_back_documents_and_single_tokens(spark, texts, monkeypatch):
     monkeypatch.setattr(token_store, "SEGMENT_TOKENS", 1000)  # long texts then span segments
     path, tokenizer = f"{storage_root(spark)}/tokens-{uuid.uuid4().hex}", load_tokenizer(tokenizer_path("byte_bpe_50k.json"))
@@ -64,6 +81,7 @@ def test_levels_address_every_id():
     ids = np.random.default_rng(0).integers(0, 2**32, 3000).astype("<u4") >> np.random.default_rng(1).integers(0, 32, 3000).astype("<u4")
     at = np.random.default_rng(2).permutation(3000)
     assert (token_store.ids_at(token_store.pack(ids), at) == ids[at]).all()
+    assert (token_store.unpack(token_store.pack(ids)) == ids).all()
 
 
 def test_empty_table(spark, texts):
