@@ -26,7 +26,7 @@ from ledgerline.operators.silver import (
 from ledgerline.plans.refresh import materialize_daily_sales
 from ledgerline.plans.reports import MARKETING_KPIS_VIEW_SQL, product_sales_ranking
 from ledgerline.sources.journal import Journal
-from ledgerline.sources.storage import create_layers, table_path
+from ledgerline.sources.storage import create_layers, table_path, write_tasks
 
 TAX_FUNCTION = "gold.calculate_tax"
 
@@ -91,7 +91,8 @@ def build_warehouse(
         if redate:
             fact_source = step("silver", "transactions_recent", overwrite(redate_transactions(tx, as_of)))
         fact_path = table_path(root, "gold", "fact_transactions")
-        step("gold", "fact_transactions", lambda p: build_fact_transactions(fact_source, p), partitioned=True)
+        tasks = write_tasks(spark, table_path(root, "silver", "transactions_recent" if redate else "transactions_clean"))
+        step("gold", "fact_transactions", lambda p: build_fact_transactions(fact_source, p, tasks), partitioned=True)
         fact = read_fact(spark, fact_path)
         step("gold", "mv_daily_sales", lambda p: materialize_daily_sales(fact, p), partitioned=True)
         step("gold", "product_sales_ranking", overwrite(product_sales_ranking(products, tx)))

@@ -14,6 +14,7 @@ from ledgerline.operators.silver import CLEAN_TRANSACTION_COLUMNS
 from ledgerline.plans import stored_sales
 from ledgerline.plans.daily import daily_sales
 from ledgerline.plans.stored_sales import DAILY, FACT, SalesStore
+from ledgerline.sources.storage import write_tasks
 
 COLUMNS = (
     "transaction_id string, amount double, timestamp timestamp, lat double, longitude double, product_ids array<bigint>, "
@@ -174,3 +175,9 @@ def test_nightly_update_with_other_cutoffs(spark, small_dir, tmp_path):
         report = jobs.nightly_sales_update(spark, small_dir, cutoff, str(tmp_path / "nightly"))
         assert normalize(report.select("date_of_sales", "total_sales", "num_transactions").collect()) == whole
     assert len(CLEAN_TRANSACTION_COLUMNS) + 1 == len(spark.table("gold.fact_transactions").columns)
+
+
+def test_large_tables_are_sorted_in_small_parts(spark):
+    """A task sorts few enough rows to hold them in memory, whatever the size of the table."""
+    gigabyte = 1 << 30
+    assert write_tasks(spark, gigabyte) >= 32 and write_tasks(spark, 6 * gigabyte) >= 6 * 32
