@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from compare import normalize
@@ -181,3 +182,8 @@ def test_large_tables_are_sorted_in_small_parts(spark):
     """A task sorts few enough rows to hold them in memory, whatever the size of the table."""
     gigabyte = 1 << 30
     assert write_tasks(spark, gigabyte) >= 32 and write_tasks(spark, 6 * gigabyte) >= 6 * 32
+
+
+def test_stored_tables_are_compressed(store, late, tmp_path):
+    store.apply_batch(late, "late")
+    assert {pq.ParquetFile(path).metadata.row_group(0).column(0).compression for path in files(tmp_path)} == {"ZSTD"}
