@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.silver import CLEAN_TRANSACTION_COLUMNS
 from ledgerline.sources.journal import Entry
 from ledgerline.sources.staged import StagedTables
-from ledgerline.sources.storage import create_layers, name_table, table_path, write_day_partitioned, write_tasks
+from ledgerline.sources.storage import create_layers, move_files, name_table, table_path, write_day_partitioned, write_tasks
 
 PERSONS = ("silver.users_combined", "silver.credit_cards_clean")
 PAYMENTS = ("bronze.transactions_raw_native", "silver.transactions_clean", "gold.fact_transactions")
@@ -20,7 +20,7 @@ class StoredPersons(StagedTables):
     """The stored tables under ``root`` that hold personal data.
 
     The users to erase are stored before the first table is touched. A run that stopped part way is finished with the
-    same users by the next call, so all tables agree in the end. Tables are rewritten in place, and Spark deletes their
+    same users by the next call, so all tables agree in the end. Tables keep their place, and Spark deletes their
     old files, so nothing that was erased stays in them. Copies outside ``root`` are to be built anew from these tables.
     """
 
@@ -37,11 +37,16 @@ class StoredPersons(StagedTables):
 
     def _put_in_place(self, change: Entry) -> None:
         table = change.subject.split()[-1]
-        rows, path = self.spark.read.parquet(change.folder), table_path(self.root, *table.split("."))
+        path = table_path(self.root, *table.split("."))
         if table == "gold.fact_transactions":
+            rows = self.spark.read.parquet(change.folder)
             write_day_partitioned(rows, path, "transaction_date", "business_id", "transaction_id", write_tasks(self.spark, change.folder), dynamic=True)
         else:
-            rows.write.mode("overwrite").parquet(path)
+            # The staged files become the table's files, so its rows are written once.
+            if not any(e.subject == change.subject for e in self.journal.since(change, "emptied")):
+                self.spark.read.parquet(change.folder).limit(0).write.mode("overwrite").parquet(path)
+                self.journal.add("emptied", change.subject)
+            move_files(self.spark, change.folder, path)
         self.spark.catalog.refreshByPath(path)
 
     def erase_inactive(self, as_of: str, days: int) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from compare import normalize
 from ledgerline import jobs
+from ledgerline.plans import erasure
 from ledgerline.plans.daily import daily_sales
 from ledgerline.plans.erasure import PAYMENTS, PERSONAL, PERSONS, StoredPersons
 from ledgerline.session import storage_root
 from ledgerline.sources.staged import StagedTables
+from ledgerline.sources.storage import list_children, table_path
 
 
 class Stopped(Exception):
@@ -51,3 +53,25 @@ def test_erasure_of_all_tables(spark, small_dir, monkeypatch):
     assert normalize(daily_sales(store._read("gold.fact_transactions")).collect()) == sales
     assert store.erase_inactive("2025-01-01", 60).count() == 0
     assert {row.user_id for row in spark.table("gold.erasure_log").collect()} >= set(erased)
+
+
+def test_changed_table_takes_the_staged_files(spark, monkeypatch):
+    """Rows are written once. A run stops when one file has moved; the next one moves the others."""
+    root = storage_root(spark)
+    path = table_path(root, "silver", "users_combined")
+    spark.range(100).repartition(4).write.parquet(path)
+    store, move, staged = StoredPersons(spark, root), erasure.move_files, []
+
+    def stopping(spark, source, target):
+        staged.extend(name for name in list_children(spark, source) if name.startswith("part-"))
+        monkeypatch.setattr("ledgerline.sources.storage.list_children", lambda *_: staged[:1])
+        move(spark, source, target)
+        raise Stopped
+
+    monkeypatch.setattr(erasure, "move_files", stopping)
+    with pytest.raises(Stopped):
+        store.change("first silver.users_combined", lambda: store._read("silver.users_combined").where("id < 60").repartition(3))
+    monkeypatch.undo()
+    store = StoredPersons(spark, root)
+    assert sorted(row.id for row in store._read("silver.users_combined").collect()) == list(range(60))
+    assert len(staged) == 3 and set(staged) <= set(list_children(spark, path))
