@@ -225,12 +225,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where(F.size(F.array_intersect("keys", "pivot_keys")) >= matches)
         .select(F.greatest("rep", "pivot").alias("src"), F.least("rep", "pivot").alias("dst")).distinct()
     )
-    found = connected_components(_confirm(pairs, sets, percent)).toDF("rep", "label")
+    found = stored(connected_components(_confirm(pairs, sets, percent)).toDF("rep", "label"), "labels")
     labelled = lists.select("key", "rep").join(found, "rep", "left").select("key", "rep", F.coalesce("label", "rep").alias("label"))
     mixed = stored(labelled.join(_mixed_lists(labelled), "key"), "mixed-lists")
-    late = _links_in_short_lists(mixed.where(F.col("length") <= LIST), sets, percent).union(
-        _links_by_rare_shingles(mixed.where(F.col("length") > LIST).select("rep", "label").distinct(), sets, percent)
-    )
+    late, long = _links_in_short_lists(mixed.where(F.col("length") <= LIST), sets, percent), mixed.where(F.col("length") > LIST)
+    if not long.isEmpty():
+        late = late.union(_links_by_rare_shingles(long.select("rep", "label").distinct(), sets, percent))
     label_of = found.toDF("node", "component")
     for end in ("src", "dst"):
         late = late.join(label_of, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("component", end)).drop("node", "component")

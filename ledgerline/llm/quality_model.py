@@ -60,14 +60,17 @@ class QualityModel:
 
 def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """Learn from texts and their labels (1: good)."""
-    found = []
+    # All features lie in one growing buffer: thousands of small arrays would leave holes that the process keeps afterwards.
+    packed, sizes = bytearray(), []
     for low, high, data, bounds in text_slices(texts, LEARNING_BYTES):
         groups = _features(data, bounds)
         for i in range(high - low):
             buckets = np.concatenate([b[ends[i] : ends[i + 1]] for b, ends in groups])
             buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
             # One number per feature halves the memory: its bucket, and above that how often it occurs.
-            found.append((np.minimum(counts, MOST_COUNTED) << BUCKET_BITS | buckets).astype(np.uint32))
+            packed += (np.minimum(counts, MOST_COUNTED) << BUCKET_BITS | buckets).astype(np.uint32).tobytes()
+            sizes.append(len(buckets))
+    found = np.split(np.frombuffer(packed, np.uint32), np.cumsum(sizes)[:-1]) if sizes else []
     random = np.random.default_rng(0)
     vectors = (random.random((1 << BUCKET_BITS, VECTOR_SIZE), dtype=np.float32) - 0.5) / VECTOR_SIZE
     output, bias, step = np.zeros((2, VECTOR_SIZE), np.float32), np.zeros(2, np.float32), 0

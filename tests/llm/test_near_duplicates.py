@@ -78,6 +78,13 @@ def test_long_lists_of_pages_from_one_template(spark, monkeypatch, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_by_hand(texts, percent)
 
 
+def test_rare_shingles_are_left_alone_without_long_lists(spark, monkeypatch):
+    monkeypatch.setattr(module, "_links_by_rare_shingles", lambda *_: pytest.fail("there is no long list"))
+    texts = {k: t for k, t in made_up_texts().items() if k < 200}
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_by_hand(texts, 80)
+
+
 def test_empty_table_and_rows_without_id(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0

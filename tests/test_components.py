@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from ledgerline.plans import components as module
 from ledgerline.plans.components import connected_components
 
 
@@ -38,3 +39,10 @@ def test_components(spark, name):
     found = connected_components(spark.createDataFrame(CASES[name], "src long, dst long")).collect()
     assert len(found) == len({r.node for r in found})
     assert {r.node: r.component for r in found} == components_by_hand(CASES[name])
+
+
+def test_finished_groups_need_no_round(spark, monkeypatch):
+    monkeypatch.setattr(module, "_largest_to_smallest", lambda links: pytest.fail("a round was run"))
+    for links in ([], [(1, 2), (3, 1), (1, 3), (8, 7), (7, 7), (None, 8)]):
+        found = connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
+        assert {r.node: r.component for r in found} == components_by_hand(links)
